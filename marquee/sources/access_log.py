@@ -39,7 +39,7 @@ def matches_format(line: Column | str = "line") -> Column:
     return c.rlike(LINE_PATTERN)
 
 
-def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_access_lines(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """Typed rows for the lines matching the whole format; others are dropped.
 
     The line is matched once and its groups split out, rather than running one
@@ -54,11 +54,13 @@ def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     groups = F.split(F.regexp_replace(line, LINE_PATTERN,
                                       _SEP.join(f"${i}" for i in range(1, len(_FIELDS) + 1))),
                      _SEP)
+    kept = [line.alias("line")] if keep_line else []
     raw = lines.filter(matches_format(line)).select(
-        *[groups.getItem(i).alias(name) for i, name in enumerate(_FIELDS)])
+        *kept, *[groups.getItem(i).alias(name) for i, name in enumerate(_FIELDS)])
     req_ok = F.col("request").rlike(REQUEST_PATTERN)
     target = F.when(req_ok, F.regexp_extract("request", REQUEST_PATTERN, 2))
     return raw.select(
+        *(["line"] if keep_line else []),
         _dash_null(F.col("remote_addr")).alias("remote_addr"),
         _dash_null(F.col("remote_user")).alias("remote_user"),
         F.try_to_timestamp("time_local", F.lit(TIME_FORMAT)).alias("ts"),
@@ -78,9 +80,9 @@ def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def distinct_requests(access_log: DataFrame) -> DataFrame:
+def distinct_requests(access_log: DataFrame, keep_line: bool = False) -> DataFrame:
     """Parsed requests where identical lines count once (repeated log shipping)."""
-    return parse_access_lines(access_log.select("line").distinct())
+    return parse_access_lines(access_log.select("line").distinct(), keep_line=keep_line)
 
 
 def skipped_line_count(lines: DataFrame, line_col: str = "line") -> DataFrame:

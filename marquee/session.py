@@ -22,11 +22,16 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "marquee", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+                  app_name: str = "marquee", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a local session with the settings the jobs assume.
+
+    On a cluster, submit with the same ``DEFAULT_CONF`` instead.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

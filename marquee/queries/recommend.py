@@ -139,3 +139,31 @@ def svd_holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     split = holdout_split(load_clean_ratings(spark, data_dir))
     catalog = load_catalog(spark, data_dir)
     return evaluation.compare_systems(split, pop.popularity_scores(catalog), catalog)
+
+
+def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top-50 content neighbours by random-hyperplane signatures."""
+    from marquee.operators import features, lsh
+    return lsh.approx_cosine_top_k(features.item_features(load_catalog(spark, data_dir)), 50)
+
+
+def refresh_recommendation_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists cached four minutes before the last request, refreshed at the last
+    request: unchanged, still fresh profiles keep their lists; changed or
+    expired ones are recomputed (five-minute lifetime)."""
+    from marquee.plans import cache
+
+    valid = load_valid_requests(spark, data_dir)
+    model = _model(spark, data_dir)
+    last = valid.agg(F.max("requested_at").alias("t")).first()["t"]
+    as_of = F.lit(last).cast("timestamp")
+    before = as_of - F.expr("INTERVAL 240 SECONDS")
+    old_profiles = cache.latest_profiles(valid, before)
+    previous = (recommend.recommend(old_profiles, model)
+                .join(old_profiles.select("request_id", cache.profile_key().alias("profile_key")), "request_id")
+                .withColumn("computed_at", before))
+    staged = f"{run_dir(spark, 'cache')}/previous"
+    previous.write.mode("errorifexists").parquet(staged)
+    now_profiles = cache.latest_profiles(valid, as_of)
+    return cache.refresh(spark.read.parquet(staged), now_profiles, as_of,
+                         lambda p: recommend.recommend(p, model))

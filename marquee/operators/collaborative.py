@@ -66,3 +66,26 @@ def user_based_recommendations(scores: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k(scores, k, ["user_id"],
                    [F.bround("collab_score", RANK_DECIMALS).desc(), F.col("movie_id").asc()])
     return ranked.select("user_id", F.col("rank").cast("int"), "movie_id", "collab_score")
+
+
+def item_based_scores(item_neighbours: DataFrame, clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """score(u, m) = sum(sim(j, m) * r_uj) / sum(sim(j, m)) over the movies j the
+    user rated whose neighbour lists contain m, for catalog movies u has not
+    rated.  Each rating meets at most k neighbours, so the join output is
+    bounded by k rows per rating.  Columns: user_id, movie_id, item_score.
+    """
+    nb = item_neighbours.select(F.col("movie_id").alias("rated_id"), F.col("similar_movie_id").alias("movie_id"),
+                                "similarity")
+    rated = clean.select("user_id", F.col("movie_id").alias("rated_id"), "rating")
+    contrib = rated.join(nb, "rated_id")
+    scores = contrib.groupBy("user_id", "movie_id").agg(
+        (F.sum(F.col("similarity") * F.col("rating")) / F.sum("similarity")).alias("item_score"))
+    unseen = scores.join(clean.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    return unseen.join(catalog.select("movie_id"), "movie_id", "left_semi")
+
+
+def item_based_recommendations(scores: DataFrame, k: int = 10) -> DataFrame:
+    """Top k unseen movies per user by item_score (movie_id breaks ties)."""
+    ranked = top_k(scores, k, ["user_id"],
+                   [F.bround("item_score", RANK_DECIMALS).desc(), F.col("movie_id").asc()])
+    return ranked.select("user_id", F.col("rank").cast("int"), "movie_id", "item_score")

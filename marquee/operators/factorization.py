@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 from marquee.operators.collaborative import MIN_USER_RATINGS, active_raters
 
 N_FACTORS = 50
+# Above this many columns the Gramian (columns^2 doubles) is not built on the driver.
+GRAMIAN_MAX_COLUMNS = 8000
+GRAMIAN_TASKS = 4
 # Users scored together in one matrix product inside a scoring task.
 _SCORE_ROWS = 256
 MIN_RATING = 1.0
@@ -44,7 +47,8 @@ def centred_rows(clean: DataFrame, min_ratings: int = MIN_USER_RATINGS) -> tuple
     order by a distributed index (``zipWithIndex``), never on the driver.
     """
     spark = clean.sparkSession
-    kept = active_raters(clean, min_ratings)
+    # Used three times below; kept for the duration of the job.
+    kept = active_raters(clean, min_ratings).persist()
     movies = kept.select("movie_id").distinct().orderBy("movie_id")
     indexed = movies.rdd.map(lambda r: r[0]).zipWithIndex()
     columns = spark.createDataFrame(indexed, "movie_id bigint, col bigint").select(
@@ -80,9 +84,22 @@ def svd_factorize(clean: DataFrame, n_factors: int = N_FACTORS,
         return SvdModel(columns, rows, spark.createDataFrame([], "factor int, singular_value double"),
                         spark.createDataFrame([], "movie_id bigint, factors array<double>"), empty_v, 0)
     vectors = rows.rdd.map(lambda r: Vectors.sparse(n_cols, list(r.cols), list(r.centered)))
-    svd = RowMatrix(vectors, numRows=n_rows, numCols=n_cols).computeSVD(k, computeU=False, rCond=1e-12)
-    s = np.array(svd.s.toArray())
-    v = svd.V.toArray()[:, :len(s)]
+    matrix = RowMatrix(vectors, numRows=n_rows, numCols=n_cols)
+    if n_cols <= GRAMIAN_MAX_COLUMNS:
+        # One distributed pass builds R^T R (columns x columns); its
+        # eigenvectors are V and the square roots of its eigenvalues the
+        # singular values.
+        gram = gramian(rows, n_cols)
+        evals, evecs = np.linalg.eigh(gram)
+        order = np.argsort(evals)[::-1][:k]
+        s = np.sqrt(np.clip(evals[order], 0.0, None))
+        v = evecs[:, order]
+    else:
+        # Too many columns for a dense Gramian on one machine: Lanczos
+        # iterations with distributed matrix-vector products.
+        svd = matrix.computeSVD(k, computeU=False, rCond=1e-12)
+        s = np.array(svd.s.toArray())
+        v = svd.V.toArray()[:, :len(s)]
     k = len(s)
     sv = spark.createDataFrame([(i + 1, float(x)) for i, x in enumerate(s)],
                                "factor int, singular_value double")
@@ -93,6 +110,55 @@ def svd_factorize(clean: DataFrame, n_factors: int = N_FACTORS,
     return SvdModel(columns, rows, sv, movie_factors, v, k)
 
 
+_TILE = 1024
+_TILES = T.StructType([
+    T.StructField("ti", T.IntegerType()),
+    T.StructField("tj", T.IntegerType()),
+    T.StructField("v", T.ArrayType(T.DoubleType())),
+])
+
+
+def gramian(rows: DataFrame, n_cols: int, tile: int = _TILE) -> np.ndarray:
+    """R^T R of the sparse rows (cols, centered), on the driver.
+
+    Each task adds the outer products of its rows' non-zero entries (cost:
+    the squared row lengths, not rows x columns^2) into a local Gramian and
+    emits it as square tiles; tiles are summed by key across tasks, so the
+    driver receives one copy of the columns x columns matrix, whose size is
+    capped by GRAMIAN_MAX_COLUMNS.
+    """
+    n_tiles = (n_cols + tile - 1) // tile
+
+    def partial(batches):
+        g = np.zeros((n_cols, n_cols))
+        for pdf in batches:
+            for cols, vals in zip(pdf["cols"], pdf["centered"]):
+                c = np.asarray(cols, dtype=np.int64)
+                v = np.asarray(vals, dtype=np.float64)
+                g[np.ix_(c, c)] += np.outer(v, v)
+        for ti in range(n_tiles):
+            for tj in range(n_tiles):
+                blk = g[ti * tile:(ti + 1) * tile, tj * tile:(tj + 1) * tile]
+                if blk.any():
+                    yield pd.DataFrame({"ti": [ti], "tj": [tj], "v": [blk.ravel()]})
+
+    def add(key, pdf):
+        total = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
+        return pd.DataFrame({"ti": [key[0]], "tj": [key[1]], "v": [total]})
+
+    # Every task holds one dense partial Gramian, so a handful of tasks suffice.
+    tasks = max(1, min(GRAMIAN_TASKS, rows.rdd.getNumPartitions()))
+    tiles = rows.select("cols", "centered").repartition(tasks).mapInPandas(partial, _TILES)
+    summed = tiles.groupBy("ti", "tj").applyInPandas(add, _TILES).toPandas()
+    g = np.zeros((n_cols, n_cols))
+    for ti, tj, v in zip(summed["ti"], summed["tj"], summed["v"]):
+        r0, c0 = ti * tile, tj * tile
+        h = min(tile, n_cols - r0)
+        w = min(tile, n_cols - c0)
+        g[r0:r0 + h, c0:c0 + w] = np.asarray(v).reshape(h, w)
+    return g
+
+
 _REC = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("rank", T.IntegerType()),

@@ -89,6 +89,33 @@ def train(catalog: DataFrame, clean: DataFrame, params: Params | None = None) ->
     return Model(scored, clean, feats, sims, nbrs, svd, p)
 
 
+def fit(catalog: DataFrame, clean: DataFrame, path: str, params: Params | None = None) -> Model:
+    """Train every engine, writing each artifact under ``path`` before the next
+    one reads it, and return the model read back.
+
+    Each step scans the tables already written (features feed the content
+    neighbours, the written ratings feed user neighbours and the SVD), so
+    nothing is recomputed, the lineage is cut, and a lost executor costs a
+    re-read rather than a re-fit.
+    """
+    p = params or Params()
+    spark = catalog.sparkSession
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    scored = written(pop.popularity_scores(catalog), "catalog")
+    ratings = written(clean, "ratings")
+    feats = written(ft.item_features(scored, p.vocabulary_size), "item_features")
+    written(ct.content_similarity(feats, p.content_neighbours, p.block_size), "content_similarity")
+    written(cf.user_similarity(ratings, p.user_neighbours, p.low, p.block_size), "user_neighbours")
+    fz.save_svd(fz.svd_factorize(ratings, p.n_factors, p.low), f"{path}/svd")
+    spark.createDataFrame([tuple(vars(p).values())], list(vars(p).keys())).write.mode(
+        "errorifexists").parquet(f"{path}/params")
+    return load_model(spark, path)
+
+
 def save_model(model: Model, path: str) -> dict[str, str]:
     """Write every artifact as a Parquet table under ``path``; returns name -> path."""
     tables = {

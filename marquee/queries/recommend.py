@@ -53,7 +53,9 @@ FROM per"""
 
 
 def _model(spark: SparkSession, data_dir: str) -> recommend.Model:
-    return recommend.train(load_catalog(spark, data_dir), load_clean_ratings(spark, data_dir))
+    """Fit every engine on the tables and reload it from its written model tables."""
+    return recommend.fit(load_catalog(spark, data_dir), load_clean_ratings(spark, data_dir),
+                         f"{run_dir(spark, 'models')}/recommender")
 
 
 def _routed(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
@@ -117,9 +119,7 @@ def batch_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every engine, save the model tables, reload them, and report their sizes."""
-    path = f"{run_dir(spark, 'models')}/recommender"
-    recommend.save_model(_model(spark, data_dir), path)
-    model = recommend.load_model(spark, path)
+    model = _model(spark, data_dir)
     tables = {"catalog": model.catalog, "ratings": model.clean, "item_features": model.features,
               "content_similarity": model.content_sims, "user_neighbours": model.neighbours,
               "svd_singular_values": model.svd.singular_values,

@@ -11,6 +11,7 @@ CASES = [
     (q.user_similarity, q.USER_SIMILARITY_SQL),
     (q.user_based_recommendations, q.USER_BASED_RECOMMENDATIONS_SQL),
     (q.item_cf_similarity, q.ITEM_CF_SIMILARITY_SQL),
+    (q.item_based_recommendations, q.ITEM_BASED_RECOMMENDATIONS_SQL),
 ]
 
 

@@ -24,3 +24,23 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), duck_for(data_dir), sql)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_approx_percentiles_within_rank_tolerance(spark, request, which):
+    import math
+    data_dir = request.getfixturevalue(which)
+    con = duck_for(data_dir)
+    exact = {r[0]: sorted(r[1]) for r in con.execute(
+        "WITH" + q.ACCESS_REQUESTS_SQL + " SELECT path, list(1000 * request_time_s) FROM dreq "
+        "WHERE request_time_s IS NOT NULL GROUP BY path").fetchall()}
+    got = q.approx_latency_percentiles(spark, data_dir).collect()
+    assert {r.path for r in got} == set(exact)
+    for r in got:
+        vals = exact[r.path]
+        n = len(vals)
+        assert r.n == n
+        for p, v in [(0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)]:
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-9]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9

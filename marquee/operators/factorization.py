@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.collaborative import MIN_USER_RATINGS, active_raters
+from marquee.operators.ranking import dense_index
 
 N_FACTORS = 50
 # Above this many columns the Gramian (columns^2 doubles) is not built on the driver.
@@ -44,15 +45,11 @@ def centred_rows(clean: DataFrame, min_ratings: int = MIN_USER_RATINGS) -> tuple
     """The centred matrix as sparse rows, and its dense column index.
 
     Columns are the movies rated by the kept users, numbered in movie_id
-    order by a distributed index (``zipWithIndex``), never on the driver.
+    order by a distributed dense index, never on the driver.
     """
-    spark = clean.sparkSession
     # Used three times below; kept for the duration of the job.
     kept = active_raters(clean, min_ratings).persist()
-    movies = kept.select("movie_id").distinct().orderBy("movie_id")
-    indexed = movies.rdd.map(lambda r: r[0]).zipWithIndex()
-    columns = spark.createDataFrame(indexed, "movie_id bigint, col bigint").select(
-        "movie_id", F.col("col").cast("int"))
+    columns = dense_index(kept, "movie_id", "col").persist()
     means = kept.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
     entries = kept.join(columns, "movie_id").join(means, "user_id").select(
         "user_id", "user_mean", "col", (F.col("rating") - F.col("user_mean")).alias("c"))
@@ -83,8 +80,6 @@ def svd_factorize(clean: DataFrame, n_factors: int = N_FACTORS,
         empty_v = np.zeros((n_cols, 0))
         return SvdModel(columns, rows, spark.createDataFrame([], "factor int, singular_value double"),
                         spark.createDataFrame([], "movie_id bigint, factors array<double>"), empty_v, 0)
-    vectors = rows.rdd.map(lambda r: Vectors.sparse(n_cols, list(r.cols), list(r.centered)))
-    matrix = RowMatrix(vectors, numRows=n_rows, numCols=n_cols)
     if n_cols <= GRAMIAN_MAX_COLUMNS:
         # One distributed pass builds R^T R (columns x columns); its
         # eigenvectors are V and the square roots of its eigenvalues the
@@ -97,6 +92,8 @@ def svd_factorize(clean: DataFrame, n_factors: int = N_FACTORS,
     else:
         # Too many columns for a dense Gramian on one machine: Lanczos
         # iterations with distributed matrix-vector products.
+        vectors = rows.rdd.map(lambda r: Vectors.sparse(n_cols, list(r.cols), list(r.centered)))
+        matrix = RowMatrix(vectors, numRows=n_rows, numCols=n_cols)
         svd = matrix.computeSVD(k, computeU=False, rCond=1e-12)
         s = np.array(svd.s.toArray())
         v = svd.V.toArray()[:, :len(s)]

@@ -39,3 +39,22 @@ def global_top_k(df: DataFrame, k: int, order_by: Sequence[Column],
     head = df.orderBy(*order_by).limit(k)
     w = Window.orderBy(*order_by)
     return head.withColumn(rank_col, F.row_number().over(w))
+
+
+def dense_index(df: DataFrame, key: str, index_col: str = "idx", partitions: int | None = None) -> DataFrame:
+    """Number the distinct values of ``key`` 0, 1, 2, ... in ascending order.
+
+    The values are range-partitioned (balanced by sampling), each partition
+    numbers its own rows, and the per-partition counts (one row per
+    partition) give each partition its offset, so no single task sees every
+    value.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = df.select(key).distinct().repartitionByRange(n, key).withColumn("_p", F.spark_partition_id())
+    local = keys.withColumn("_i", F.row_number().over(Window.partitionBy("_p").orderBy(key)) - 1)
+    sizes = keys.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o"))
+    return local.join(F.broadcast(offsets), "_p").select(
+        key, (F.col("_o") + F.col("_i")).cast("int").alias(index_col))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_RATING = 1.0
@@ -27,14 +27,14 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     rating, among rows with a rating in [1, 5].  Movie ids unknown to the
     catalog are kept.  Columns: user_id, movie_id, rating, rated_at.
 
-    The struct maximum pre-aggregates in every task before the shuffle on the
-    pair, so repeated rows and re-ratings never cross the network twice.
+    Re-ratings and repeats are a few percent of the rows, so one shuffle on
+    the pair followed by a per-pair ranking is cheaper than a map-side
+    partial aggregate (which would need a sort in every task).
     """
-    valid = ratings.filter(F.col("rating").between(MIN_RATING, MAX_RATING))
-    latest = valid.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "rating")).alias("r"))
-    return latest.select("user_id", "movie_id", F.col("r.rating").alias("rating"),
-                         F.col("r.rated_at").alias("rated_at"))
+    valid = ratings.filter(F.col("rating").between(MIN_RATING, MAX_RATING)).select(
+        "user_id", "movie_id", "rating", "rated_at")
+    w = Window.partitionBy("user_id", "movie_id").orderBy(F.col("rated_at").desc(), F.col("rating").desc())
+    return valid.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
 def rating_counts(clean: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.ranking import range_partitioned
+
 # Upper bounds (seconds) of the latency histogram buckets; the last is +Inf.
 LATENCY_BUCKETS = [0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0]
 QUANTILES = [0.5, 0.95, 0.99]
@@ -45,7 +47,7 @@ def running_avg_response_time(requests: DataFrame, partitions: int | None = None
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = requests.filter(F.col("request_time_s").isNotNull()).select(
         "ts", "line", (F.col("request_time_s") * 1000.0).alias("request_time_ms"))
-    ranged = rows.repartitionByRange(n, "ts", "line").withColumn("pid", F.spark_partition_id())
+    ranged = range_partitioned(rows, n, "ts", "line").withColumnRenamed("_p", "pid")
     w = Window.partitionBy("pid").orderBy("ts", "line")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (ranged.withColumn("lseq", F.row_number().over(w))

@@ -41,6 +41,22 @@ def global_top_k(df: DataFrame, k: int, order_by: Sequence[Column],
     return head.withColumn(rank_col, F.row_number().over(w))
 
 
+def range_partitioned(df: DataFrame, partitions: int, *order: Column | str) -> DataFrame:
+    """``df`` range-partitioned on ``order`` with its partition number stored in ``_p``.
+
+    The partition number is written out with a reliable checkpoint (the
+    session's shared checkpoint folder): range bounds come from sampling,
+    and input order after a shuffle is not deterministic, so recomputing the
+    partitioning could place a row differently.  Stored, every later use and
+    every retried task sees the same value.
+    """
+    from marquee.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_p", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
+
+
 def dense_index(df: DataFrame, key: str, index_col: str = "idx", partitions: int | None = None) -> DataFrame:
     """Number the distinct values of ``key`` 0, 1, 2, ... in ascending order.
 
@@ -51,10 +67,32 @@ def dense_index(df: DataFrame, key: str, index_col: str = "idx", partitions: int
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = df.select(key).distinct().repartitionByRange(n, key).withColumn("_p", F.spark_partition_id())
+    keys = range_partitioned(df.select(key).distinct(), n, key)
     local = keys.withColumn("_i", F.row_number().over(Window.partitionBy("_p").orderBy(key)) - 1)
     sizes = keys.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(
         Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o"))
     return local.join(F.broadcast(offsets), "_p").select(
         key, (F.col("_o") + F.col("_i")).cast("int").alias(index_col))
+
+
+def rank_within_groups(df: DataFrame, group: str, order_by: Sequence[Column], rank_col: str = "rank",
+                       partitions: int | None = None) -> DataFrame:
+    """row_number() over (partition by ``group`` order by ``order_by``), without
+    putting a large group in one task.
+
+    Rows are range-partitioned on (group, order), so a group with a large
+    share of the rows spans several partitions.  Each partition ranks its own
+    rows; the row counts per (partition, group), at most one row per
+    partition for any group, give every partition's offset within its group.
+    ``order_by`` must end with a unique key.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = range_partitioned(df, n, F.col(group), *order_by)
+    local = ranged.withColumn("_i", F.row_number().over(Window.partitionBy("_p", group).orderBy(*order_by)))
+    sizes = ranged.groupBy("_p", group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_p", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o"))
+    return local.join(offsets, ["_p", group]).withColumn(
+        rank_col, (F.col("_o") + F.col("_i")).cast("int")).drop("_p", "_i", "_o")

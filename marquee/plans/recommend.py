@@ -214,7 +214,7 @@ def cold_start_lists(requests: DataFrame, model: Model, max_n: int = MAX_COUNT)
     req = (requests.select("request_id", "user_id", F.col("num_recommendations").alias("n"),
                            "preferred_genres")
            .join(rated, "user_id", "left")
-           .withColumn("rated", F.coalesce("rated", F.array().cast("array<bigint>"))))
+           .withColumn("rated", F.coalesce("rated", F.array().cast("array<bigint>")))).persist()
     by_request = Window.partitionBy("request_id").orderBy(*pop.popularity_order())
     genre_c = (req.select("request_id", "user_id", "n", "rated",
                           F.explode(F.array_distinct("preferred_genres")).alias("genre"))
@@ -334,10 +334,11 @@ def diversity_injection(primary: DataFrame, content: DataFrame, catalog: DataFra
 
 def collaborative_primary_lists(requests: DataFrame, model: Model) -> DataFrame:
     """Factorization picks (70%), then content picks adding genres (30%), merged."""
-    svd = svd_candidates(requests, model)
+    # Both candidate sets feed two branches each; score them once.
+    svd = svd_candidates(requests, model).persist()
     primary = top_k(svd, _quota(COLLABORATIVE_SHARE), ["request_id"],
                     [F.col("svd_rank").asc()], rank_col="item_pos")
-    content = content_candidates(requests, model)
+    content = content_candidates(requests, model).persist()
     diverse = diversity_injection(primary, content, model.catalog, F.col("n") - _quota(COLLABORATIVE_SHARE))
     sections = (_section(primary, "predicted", 0, "predicted_rating")
                 .unionByName(_section(diverse, "diversity", 1, "similarity_score")))
@@ -352,7 +353,8 @@ def merge_with_fallback(sections: DataFrame, requests: DataFrame, model: Model)
     """
     w_first = Window.partitionBy("request_id", "movie_id").orderBy("section_pos", "item_pos")
     first = sections.withColumn("_o", F.row_number().over(w_first)).filter(F.col("_o") == 1).drop("_o")
-    kept = _cut(first)
+    # The cut list is counted, excluded from the fill and merged: computed once.
+    kept = _cut(first).persist()
     counts = kept.groupBy("request_id").agg(F.count(F.lit(1)).alias("have"))
     short = (requests.select("request_id", "user_id", F.col("num_recommendations").alias("n"))
              .join(counts, "request_id", "left")

@@ -133,8 +133,9 @@ def gramian(rows: DataFrame, n_cols: int, tile: int = _TILE) -> np.ndarray:
                 c = np.asarray(cols, dtype=np.int64)
                 v = np.asarray(vals, dtype=np.float64)
                 g[np.ix_(c, c)] += np.outer(v, v)
+        # The Gramian is symmetric: only tiles on or above the diagonal travel.
         for ti in range(n_tiles):
-            for tj in range(n_tiles):
+            for tj in range(ti, n_tiles):
                 blk = g[ti * tile:(ti + 1) * tile, tj * tile:(tj + 1) * tile]
                 if blk.any():
                     yield pd.DataFrame({"ti": [ti], "tj": [tj], "v": [blk.ravel()]})
@@ -152,7 +153,9 @@ def gramian(rows: DataFrame, n_cols: int, tile: int = _TILE) -> np.ndarray:
         r0, c0 = ti * tile, tj * tile
         h = min(tile, n_cols - r0)
         w = min(tile, n_cols - c0)
-        g[r0:r0 + h, c0:c0 + w] = np.asarray(v).reshape(h, w)
+        blk = np.asarray(v).reshape(h, w)
+        g[r0:r0 + h, c0:c0 + w] = blk
+        g[c0:c0 + w, r0:r0 + h] = blk.T
     return g
 
 

@@ -35,7 +35,8 @@ def tfidf_features(catalog: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame
     """(movie_id, term, weight): tf * (ln((1 + N) / (1 + df)) + 1), L2-normalised
     per movie over vocabulary terms; N is the number of catalog movies."""
     n_docs = catalog.agg(F.count(F.lit(1)).alias("n_docs"))
-    tf = term_counts(catalog)
+    # Feeds the vocabulary, the weights and the norms: tokenised once.
+    tf = term_counts(catalog).persist()
     vocab = vocabulary(tf, size).crossJoin(F.broadcast(n_docs)).select(
         "term", (F.log((1.0 + F.col("n_docs")) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
     raw = tf.join(F.broadcast(vocab), "term").select(

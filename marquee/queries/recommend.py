@@ -135,10 +135,13 @@ def popularity_baseline_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svd_holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Popularity, factorization and neighbour recommenders on held-out ratings."""
+    """Popularity, factorization, neighbour and routed hybrid recommenders fitted
+    on each user's earlier ratings and scored on the held-out latest fifth."""
     split = holdout_split(load_clean_ratings(spark, data_dir))
     catalog = load_catalog(spark, data_dir)
-    return evaluation.compare_systems(split, pop.popularity_scores(catalog), catalog)
+    return evaluation.compare_systems(split, pop.popularity_scores(catalog), catalog,
+                                      profiles=load_valid_requests(spark, data_dir),
+                                      model_path=f"{run_dir(spark, 'models')}/holdout")
 
 
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def test_train_models_round_trip(spark, small_dir):
 
 def test_holdout_eval_has_all_systems(spark, small_dir):
     out = {r.system: r for r in q.svd_holdout_eval(spark, small_dir).collect()}
-    assert set(out) == {"popularity", "svd", "user_based"}
+    assert set(out) == {"popularity", "svd", "user_based", "hybrid"}
+    assert len({r.users for r in out.values()}) == 1
     for r in out.values():
         assert 0 <= r.precision_at_5 <= 1 and 0 <= r.recall_at_5 <= 1 and 0 <= r.ndcg_at_5 <= 1
     assert out["popularity"].precision_at_5_pct_change in (0.0, None)

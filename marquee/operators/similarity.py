@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from marquee.operators.ranking import top_k
 
 DEFAULT_BLOCK_SIZE = 1024
+# Vectors longer than this are scored by a join on the dimension instead of in blocks.
+MAX_VECTOR_ENTRIES = 50_000
 _DIM_CHUNK = 4096
 # Similarities are rounded at this many places before ranking, so values that
 # differ only by floating-point summation order tie and fall to the id order.
@@ -117,23 +119,60 @@ def unit_vectors(entries: DataFrame, id_col: str, dim_col: str, value_col: str)
         F.transform("e.v", lambda v: v / F.col("norm")).alias("vals"))
 
 
+def _heavy_similarities(vecs: DataFrame, heavy: DataFrame, min_similarity: float,
+                        exclude_self: bool) -> DataFrame:
+    """Exact similarities of the few very long vectors with every vector.
+
+    The heavy vectors' entries are joined with all entries on the dimension
+    (at most all entries per heavy vector, a skewed dimension split by
+    adaptive execution) and summed per partner.  Each heavy vector yields its
+    own list and is offered as a candidate to the light vectors it meets.
+    """
+    entries = vecs.select("id", F.explode(F.arrays_zip("dims", "vals")).alias("e")).select(
+        "id", F.col("e.dims").alias("d"), F.col("e.vals").alias("v"))
+    hot = entries.join(heavy, "id", "left_semi").select(F.col("id").alias("hid"), "d",
+                                                        F.col("v").alias("hv"))
+    dots = hot.join(entries, "d").groupBy("hid", "id").agg(F.sum(F.col("hv") * F.col("v")).alias("s"))
+    if exclude_self:
+        dots = dots.filter(F.col("hid") != F.col("id"))
+    dots = dots.select("hid", "id", F.bround("s", RANK_DECIMALS).alias("similarity")).filter(
+        F.col("similarity") > min_similarity)
+    own = dots.select(F.col("hid").alias("id"), F.col("id").alias("other_id"), "similarity")
+    offered = dots.join(heavy.withColumnRenamed("id", "hid2"), dots["id"] == F.col("hid2"), "left_anti").select(
+        "id", F.col("hid").alias("other_id"), "similarity")
+    return own.unionByName(offered)
+
+
 def cosine_top_k(entries: DataFrame, k: int, id_col: str = "id", dim_col: str = "dim",
                  value_col: str = "value", min_similarity: float = 0.0,
-                 block_size: int = DEFAULT_BLOCK_SIZE, exclude_self: bool = True) -> DataFrame:
+                 block_size: int = DEFAULT_BLOCK_SIZE, exclude_self: bool = True,
+                 max_vector_entries: int = MAX_VECTOR_ENTRIES) -> DataFrame:
     """For every vector, its k most cosine-similar other vectors with similarity
     above ``min_similarity``; ties by the other id.  Columns: id, rank,
-    other_id, similarity."""
-    vecs = unit_vectors(entries, id_col, dim_col, value_col)
-    n = vecs.count()
+    other_id, similarity.
+
+    Vectors with more than ``max_vector_entries`` entries (a user holding a
+    large share of all ratings) are not replicated into the blocks; their
+    similarities come from a join on the dimension instead, and both parts
+    meet in the final top-k, so the result stays exact.
+    """
+    vecs = unit_vectors(entries, id_col, dim_col, value_col).withColumn("nnz", F.size("dims"))
+    heavy = vecs.filter(F.col("nnz") > max_vector_entries).select("id")
+    n_heavy = heavy.count()
+    light = vecs.filter(F.col("nnz") <= max_vector_entries).drop("nnz")
+    n = light.count()
     blocks = max(1, math.ceil(n / block_size))
     all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
     own = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    queries = vecs.select(own.alias("bi"), F.explode(all_blocks).alias("bj"), F.lit(0).alias("role"),
-                          "id", "dims", "vals")
-    candidates = vecs.select(F.explode(all_blocks).alias("bi"), own.alias("bj"), F.lit(1).alias("role"),
-                             "id", "dims", "vals")
+    queries = light.select(own.alias("bi"), F.explode(all_blocks).alias("bj"), F.lit(0).alias("role"),
+                           "id", "dims", "vals")
+    candidates = light.select(F.explode(all_blocks).alias("bi"), own.alias("bj"), F.lit(1).alias("role"),
+                              "id", "dims", "vals")
     partial = (queries.unionByName(candidates).groupBy("bi", "bj")
                .applyInPandas(_block_top_k(k, min_similarity, exclude_self), _OUT))
+    if n_heavy:
+        partial = partial.unionByName(_heavy_similarities(vecs.drop("nnz"), heavy, min_similarity,
+                                                          exclude_self))
     return top_k(partial, k, ["id"], [F.col("similarity").desc(), F.col("other_id").asc()])
 
 

@@ -102,3 +102,17 @@ def test_als_beats_user_mean(spark, mid_dir):
     rmse = np.sqrt(np.mean([(r.prediction - r.rating) ** 2 for r in rows]))
     base = np.sqrt(np.mean([(means[r.user_id] - r.rating) ** 2 for r in rows]))
     assert rmse <= base
+
+
+def test_long_vectors_take_the_join_path_with_the_same_result(spark, mid_dir):
+    from marquee.operators.similarity import cosine_top_k
+    from marquee.queries.ratings import load_clean_ratings
+
+    clean = load_clean_ratings(spark, mid_dir)
+    args = dict(id_col="user_id", dim_col="movie_id", value_col="rating")
+    plain = cosine_top_k(clean, 20, **args)
+    # A tiny limit sends every user with more than 12 ratings down the join path.
+    split = cosine_top_k(clean, 20, max_vector_entries=12, **args)
+    a = sorted((r.id, r.rank, r.other_id, round(r.similarity, 9)) for r in plain.collect())
+    b = sorted((r.id, r.rank, r.other_id, round(r.similarity, 9)) for r in split.collect())
+    assert a == b

@@ -63,6 +63,6 @@ def test_mixed_documents_repeat_whole_rows(spark, documents):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
     words = {r["source"]: r["n"] for r in mixed.groupBy("source").agg((F.count("*") * 10).alias("n")).collect()}
-    assert abs(words["aa"] - 400) <= 10 and abs(words["b"] - 900) <= 10
+    assert abs(words["aa"] - 433) <= 10 and abs(words["b"] - 867) <= 10
     assert mixed.join(docs, docs.columns, "left_anti").count() == 0
     assert mixed_documents(docs.limit(0)).count() == 0

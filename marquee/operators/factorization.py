@@ -14,9 +14,13 @@ from marquee.operators.collaborative import MIN_USER_RATINGS, active_raters
 from marquee.operators.ranking import dense_index
 
 N_FACTORS = 50
-# Above this many columns the Gramian (columns^2 doubles) is not built on the driver.
-GRAMIAN_MAX_COLUMNS = 8000
-GRAMIAN_TASKS = 4
+# Factors carried along besides those asked for; they speed up convergence.
+SPARE_FACTORS = 10
+# Blocks of directions kept before the search restarts from the best ones.
+MOST_BLOCKS = 12
+# Residual, relative to the largest squared singular value, at which a factor counts as found.
+TOLERANCE = 1e-5
+MOST_PASSES = 200
 # Users scored together in one matrix product inside a scoring task.
 _SCORE_ROWS = 256
 MIN_RATING = 1.0
@@ -63,13 +67,12 @@ def svd_factorize(clean: DataFrame, n_factors: int = N_FACTORS,
                   min_ratings: int = MIN_USER_RATINGS) -> SvdModel:
     """Truncated SVD with k = min(n_factors, rows - 1, columns - 1).
 
-    MLlib's distributed ``RowMatrix.computeSVD`` runs the Lanczos iterations
-    as distributed matrix-vector products; only V (columns x k) and the
-    singular values come back to the driver.
+    A block Lanczos search: each pass over the sparse rows multiplies a block
+    of directions by R^T R in the tasks, and the driver keeps directions and
+    products (columns x a few hundred numbers) and solves the small problem
+    among them.  The same search serves every size; with few columns it soon
+    spans them all and is exact.
     """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
     spark = clean.sparkSession
     rows, columns = centred_rows(clean, min_ratings)
     rows = rows.persist()
@@ -80,83 +83,74 @@ def svd_factorize(clean: DataFrame, n_factors: int = N_FACTORS,
         empty_v = np.zeros((n_cols, 0))
         return SvdModel(columns, rows, spark.createDataFrame([], "factor int, singular_value double"),
                         spark.createDataFrame([], "movie_id bigint, factors array<double>"), empty_v, 0)
-    if n_cols <= GRAMIAN_MAX_COLUMNS:
-        # One distributed pass builds R^T R (columns x columns); its
-        # eigenvectors are V and the square roots of its eigenvalues the
-        # singular values.
-        gram = gramian(rows, n_cols)
-        evals, evecs = np.linalg.eigh(gram)
-        order = np.argsort(evals)[::-1][:k]
-        s = np.sqrt(np.clip(evals[order], 0.0, None))
-        v = evecs[:, order]
-    else:
-        # Too many columns for a dense Gramian on one machine: Lanczos
-        # iterations with distributed matrix-vector products.
-        vectors = rows.rdd.map(lambda r: Vectors.sparse(n_cols, list(r.cols), list(r.centered)))
-        matrix = RowMatrix(vectors, numRows=n_rows, numCols=n_cols)
-        svd = matrix.computeSVD(k, computeU=False, rCond=1e-12)
-        s = np.array(svd.s.toArray())
-        v = svd.V.toArray()[:, :len(s)]
-    k = len(s)
-    sv = spark.createDataFrame([(i + 1, float(x)) for i, x in enumerate(s)],
+    squares, v = leading_vectors(lambda block: gram_product(rows, block), n_cols, k)
+    sv = spark.createDataFrame([(i + 1, float(x)) for i, x in enumerate(np.sqrt(np.clip(squares, 0.0, None)))],
                                "factor int, singular_value double")
-    vdf = spark.createDataFrame(pd.DataFrame({"col": np.arange(n_cols, dtype=np.int32),
-                                              "factors": list(v)}),
-                                "col int, factors array<double>")
+    vdf = spark.createDataFrame(((i, row.tolist()) for i, row in enumerate(v)), "col int, factors array<double>")
     movie_factors = columns.join(vdf, "col").select("movie_id", "factors")
     return SvdModel(columns, rows, sv, movie_factors, v, k)
 
 
-_TILE = 1024
-_TILES = T.StructType([
-    T.StructField("ti", T.IntegerType()),
-    T.StructField("tj", T.IntegerType()),
-    T.StructField("v", T.ArrayType(T.DoubleType())),
-])
-
-
-def gramian(rows: DataFrame, n_cols: int, tile: int = _TILE) -> np.ndarray:
-    """R^T R of the sparse rows (cols, centered), on the driver.
-
-    Each task adds the outer products of its rows' non-zero entries (cost:
-    the squared row lengths, not rows x columns^2) into a local Gramian and
-    emits it as square tiles; tiles are summed by key across tasks, so the
-    driver receives one copy of the columns x columns matrix, whose size is
-    capped by GRAMIAN_MAX_COLUMNS.
+def leading_vectors(product, size: int, k: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest eigenvalues and their vectors of a symmetric matrix known by its ``product`` with a block."""
+    width = min(size, k + SPARE_FACTORS)
+    block = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, width)))[0]
+    basis, images = np.empty((size, 0)), np.empty((size, 0))
+    for _ in range(MOST_PASSES):
+        image = product(block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+        small = basis.T @ images
+        values, turn = np.linalg.eigh((small + small.T) / 2)
+        order = np.argsort(values)[::-1][:width]
+        values, turn = values[order], turn[:, order]
+        vectors, turned = basis @ turn, images @ turn
+        rest = turned - vectors * values
+        if basis.shape[1] == size or np.linalg.norm(rest[:, :k], axis=0).max() <= TOLERANCE * max(values[0], 1e-300):
+            return values[:k], vectors[:, :k]
+        if basis.shape[1] + width > max(MOST_BLOCKS * width, 2 * width):
+            basis, images = vectors, turned
+        for _ in range(2):  # once more for what rounding leaves
+            rest -= basis @ (basis.T @ rest)
+            rest, scale, _ = np.linalg.svd(rest, full_matrices=False)
+            rest = rest[:, scale > 1e-12 * max(scale[0], 1e-300)]
+        block = rest[:, :size - basis.shape[1]]
+        if not block.shape[1]:
+            return values[:k], vectors[:, :k]
+    raise RuntimeError(f"singular values did not settle in {MOST_PASSES} passes")
+
+
+_TILE = 4096
+
+
+def gram_product(rows: DataFrame, block: np.ndarray) -> np.ndarray:
+    """R^T (R block) over the sparse rows (cols, centered).
+
+    Each task adds up its own rows' share and sends it in tiles of columns,
+    which are summed across tasks before they reach the driver.
     """
-    n_tiles = (n_cols + tile - 1) // tile
+    shared = rows.sparkSession.sparkContext.broadcast(block)
 
     def partial(batches):
-        g = np.zeros((n_cols, n_cols))
+        own = np.zeros(shared.value.shape)
         for pdf in batches:
             for cols, vals in zip(pdf["cols"], pdf["centered"]):
-                c = np.asarray(cols, dtype=np.int64)
-                v = np.asarray(vals, dtype=np.float64)
-                g[np.ix_(c, c)] += np.outer(v, v)
-        # The Gramian is symmetric: only tiles on or above the diagonal travel.
-        for ti in range(n_tiles):
-            for tj in range(ti, n_tiles):
-                blk = g[ti * tile:(ti + 1) * tile, tj * tile:(tj + 1) * tile]
-                if blk.any():
-                    yield pd.DataFrame({"ti": [ti], "tj": [tj], "v": [blk.ravel()]})
+                c, v = np.asarray(cols, dtype=np.int64), np.asarray(vals, dtype=np.float64)
+                own[c] += np.outer(v, v @ shared.value[c])
+        for at in range(0, len(own), _TILE):
+            if own[at:at + _TILE].any():
+                yield pd.DataFrame({"at": [at], "part": [own[at:at + _TILE].tobytes()]})
 
     def add(key, pdf):
-        total = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
-        return pd.DataFrame({"ti": [key[0]], "tj": [key[1]], "v": [total]})
-
-    # Every task holds one dense partial Gramian, so a handful of tasks suffice.
-    tasks = max(1, min(GRAMIAN_TASKS, rows.rdd.getNumPartitions()))
-    tiles = rows.select("cols", "centered").repartition(tasks).mapInPandas(partial, _TILES)
-    summed = tiles.groupBy("ti", "tj").applyInPandas(add, _TILES).toPandas()
-    g = np.zeros((n_cols, n_cols))
-    for ti, tj, v in zip(summed["ti"], summed["tj"], summed["v"]):
-        r0, c0 = ti * tile, tj * tile
-        h = min(tile, n_cols - r0)
-        w = min(tile, n_cols - c0)
-        blk = np.asarray(v).reshape(h, w)
-        g[r0:r0 + h, c0:c0 + w] = blk
-        g[c0:c0 + w, r0:r0 + h] = blk.T
-    return g
+        total = np.sum([np.frombuffer(p) for p in pdf["part"]], axis=0)
+        return pd.DataFrame({"at": [key[0]], "part": [total.tobytes()]})
+
+    summed = (rows.select("cols", "centered").mapInPandas(partial, "at int, part binary")
+              .groupBy("at").applyInPandas(add, "at int, part binary").collect())
+    out = np.zeros(block.shape)
+    for at, part in summed:
+        out[at:at + _TILE] = np.frombuffer(part).reshape(-1, block.shape[1])
+    shared.destroy()
+    return out
 
 
 _REC = T.StructType([

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import range_partitioned
@@ -64,12 +64,20 @@ def running_avg_response_time(requests: DataFrame, partitions: int | None = None
                          ((F.col("sum0") + F.col("lsum")) / seq).alias("running_avg_ms"))
 
 
-def request_rate(requests: DataFrame, window: str = "5 minutes", seconds: int = 300) -> DataFrame:
-    """Requests and requests per second per tumbling window and path."""
-    return (requests.groupBy(F.window("ts", window).alias("w"), "path")
+def window_seconds(window: Column) -> Column:
+    """The length of a window (a struct of start and end) in seconds."""
+    return F.unix_timestamp(window["end"]) - F.unix_timestamp(window["start"])
+
+
+def request_rate(requests: DataFrame, window: str = "5 minutes", slide: str | None = None) -> DataFrame:
+    """Requests and requests per second per window and path.
+
+    Windows follow each other, or begin ``slide`` after one another and overlap.
+    """
+    return (requests.groupBy(F.window("ts", window, slide).alias("w"), "path")
             .agg(F.count(F.lit(1)).alias("requests"))
             .select(F.col("w.start").alias("window_start"), "path", "requests",
-                    (F.col("requests") / seconds).alias("rate")))
+                    (F.col("requests") / window_seconds(F.col("w"))).alias("rate")))
 
 
 def latency_percentiles(requests: DataFrame, approximate: bool = False,

@@ -11,12 +11,15 @@ from marquee.sources import access_log as al
 from marquee.sources import app_log
 from marquee.sources.tables import read_table
 
+# DuckDB's patterns have no possessive quantifiers, and need none.
+_LINE = al.LINE_PATTERN.replace("++", "+").replace("*+", "*").replace("'", "''")
+
 # DuckDB statement of the parsed access log (all matching lines, with the line).
 ACCESS_REQUESTS_SQL = r"""
 m AS (
-  SELECT line, regexp_extract(line, '""" + al.LINE_PATTERN.replace("'", "''") + r"""',
+  SELECT line, regexp_extract(line, '""" + _LINE + r"""',
          ['addr','usr','tl','req','st','by','ref','ua','fwd','rt','uct','uht','urt']) AS g
-  FROM access_log WHERE regexp_full_match(line, '""" + al.LINE_PATTERN.replace("'", "''") + r"""')
+  FROM access_log WHERE regexp_full_match(line, '""" + _LINE + r"""')
 ),
 parsed AS (
   SELECT line, nullif(g.addr, '-') AS remote_addr, nullif(g.usr, '-') AS remote_user,

@@ -8,14 +8,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: UTC everywhere, adaptive execution with
-# skew-join splitting, and Arrow for the few pandas-backed steps.
+# Settings the jobs are written for: UTC everywhere and adaptive execution with
+# skew-join splitting.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_QUOTED = r'"((?:[^"\\]|\\.)*)"'
+# Possessive, so that a long request or agent is matched without recursion.
+_QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
 # The whole line, one capture group per field.
 LINE_PATTERN = (
     r"^(\S+) - (\S+) \[([^\]]+)\] " + _QUOTED + r" (\S+) (\S+) "

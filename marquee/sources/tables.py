@@ -18,9 +18,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one landed table: new files matching ``name`` are picked up
-    as they land in ``data_dir`` (one table per file or a folder of part files)."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Streaming read of one landed table: a single file, or a folder whose part
+    files are picked up as they land."""
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    # As a pattern: Spark takes a plain path for a folder.
+    return reader.parquet(f"{table_path(data_dir, name)[:-1]}[t]")

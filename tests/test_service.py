@@ -44,3 +44,13 @@ def test_approx_percentiles_within_rank_tolerance(spark, request, which):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-9]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_long_quoted_fields_are_parsed(spark):
+    """A made-up line with a very long request and an agent full of escapes."""
+    from marquee.sources.access_log import parse_access_lines
+
+    line = ('1.2.3.4 - - [01/Mar/2026:00:00:00 +0000] "GET /' + "x" * 32_000 + ' HTTP/1.1" 200 5 "-" "' + r"\x22" * 8_000
+            + '" "-" rt=0.1 uct="-" uht="-" urt="-"')
+    row = parse_access_lines(spark.createDataFrame([(line,)], "line string")).first()
+    assert len(row.path) == 32_001 and len(row.user_agent) == 32_000

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_MICROS = 86_400_000_000
@@ -75,3 +75,28 @@ def funnel_stages(impressions: DataFrame, feedback_with_ids: DataFrame,
     hit = reached_impressions(staged, ev, keys=("user_id", "movie_id", "action"),
                               within_micros=within_micros)
     return hit.select("request_id", "rank", F.col("action").alias("stage"))
+
+
+def catalog_exposure(served: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per strategy: impressions, movies shown, coverage of the catalog, Gini coefficient and genres per list.
+
+    The Gini coefficient needs the movies in order of their impressions; those
+    with as many are taken together, so only distinct numbers are ordered.
+    """
+    shown = served.join(catalog.select("movie_id", "genres"), "movie_id")
+    n_movies = catalog.count()
+    per_movie = shown.groupBy("strategy", "movie_id").agg(F.count(F.lit(1)).alias("x"))
+    alike = per_movie.groupBy("strategy", "x").agg(F.count(F.lit(1)).alias("c"))
+    below = Window.partitionBy("strategy").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy("strategy")
+    before = n_movies - F.sum("c").over(everything) + F.coalesce(F.sum("c").over(below), F.lit(0))
+    places = F.col("c") * F.col("before") + F.col("c") * (F.col("c") + 1) / 2
+    spread = alike.withColumn("before", before).groupBy("strategy").agg(
+        F.sum(F.col("x") * F.col("c")).alias("impressions"), F.sum("c").alias("movies_shown"),
+        F.sum(F.col("x") * (2 * places - F.col("c") * (n_movies + 1))).alias("uneven"))
+    genres = shown.select("strategy", "request_id", F.explode_outer("genres").alias("genre")).distinct().groupBy(
+        "strategy", "request_id").agg(F.count("genre").alias("genres"))
+    mean = genres.groupBy("strategy").agg(F.avg("genres").alias("mean_genres"))
+    return spread.join(mean, "strategy").select(
+        "strategy", "impressions", "movies_shown", (F.col("movies_shown") / n_movies).alias("coverage"),
+        (F.col("uneven") / (n_movies * F.col("impressions"))).alias("gini"), "mean_genres")

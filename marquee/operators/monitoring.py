@@ -80,6 +80,24 @@ def request_rate(requests: DataFrame, window: str = "5 minutes", slide: str | No
                     (F.col("requests") / window_seconds(F.col("w"))).alias("rate")))
 
 
+def moving_metrics(requests: DataFrame, window: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
+    """Rate, error shares and exact P95 latency per path over overlapping windows, named by their end.
+
+    Requests are counted per ``slide``, path, status class and latency before
+    they are copied into the windows that hold them.
+    """
+    status, ms = F.floor(F.col("status") / 100), F.col("request_time_s") * 1000.0
+    counts = requests.groupBy(F.window("ts", slide)["start"].alias("ts"), "path", status.alias("status"), ms.alias("ms")).agg(
+        F.count(F.lit(1)).alias("n"))
+    share = lambda digit: F.try_divide(100.0 * F.sum(F.when(F.col("status") == digit, F.col("n")).otherwise(0)),
+                                       F.sum(F.when(F.col("status").isNotNull(), F.col("n"))))
+    return counts.groupBy(F.window("ts", window, slide).alias("w"), "path").agg(
+        F.sum("n").alias("requests"), share(4).alias("pct_4xx"), share(5).alias("pct_5xx"),
+        F.percentile("ms", 0.95, F.col("n")).alias("p95_ms")).select(
+        F.col("w.end").alias("window_end"), "path", "requests", (F.col("requests") / window_seconds(F.col("w"))).alias("rate"),
+        "pct_4xx", "pct_5xx", "p95_ms")
+
+
 def latency_percentiles(requests: DataFrame, approximate: bool = False,
                         accuracy: int = 10000) -> DataFrame:
     """P50, P95 and P99 of request time in ms per path, and the count n.

@@ -96,3 +96,30 @@ def rank_within_groups(df: DataFrame, group: str, order_by: Sequence[Column], ra
     offsets = sizes.select("_p", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o"))
     return local.join(offsets, ["_p", group]).withColumn(
         rank_col, (F.col("_o") + F.col("_i")).cast("int")).drop("_p", "_i", "_o")
+
+
+def numbered(df: DataFrame, order_by: Sequence[Column], position_col: str = "position") -> DataFrame:
+    """All rows numbered 1, 2, 3, ... in ``order_by`` order, without putting them into one task."""
+    return rank_within_groups(df.withColumn("_all", F.lit(0)), "_all", order_by, position_col).drop("_all")
+
+
+def first_unseen(wanted: DataFrame, seen: DataFrame, positions: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` the first ``need`` movies of a common order that it hasn't seen.
+
+    ``wanted`` has the key and ``need``, ``seen`` the key and movie_id,
+    ``positions`` movie_id and its position from 1.  With r_1 < r_2 < ... the
+    positions that a key has seen, r_i - i unseen movies stand before the i-th
+    of them, so the j-th unseen movie stands at j plus the number of i with
+    r_i - i < j.  Nothing longer than ``need`` is gathered per key.  Adds nth
+    (from 1) and movie_id to the columns of ``wanted``.
+    """
+    places = seen.join(positions, "movie_id").select(key, "position").distinct()
+    nth_seen = F.row_number().over(Window.partitionBy(key).orderBy("position"))
+    skips = (places.withColumn("before", F.col("position") - nth_seen).join(wanted.select(key, "need"), key)
+             .filter(F.col("before") < F.col("need")).groupBy(key, "before").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(key).agg(F.collect_list(F.struct("before", "n")).alias("skips")))
+    places = wanted.filter("need > 0").join(skips, key, "left").withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("need"))))
+    skipped = F.aggregate(F.coalesce("skips", F.array().cast("array<struct<before: int, n: bigint>>")), F.lit(0).cast("long"),
+                          lambda total, s: total + F.when(s["before"] < F.col("nth"), s["n"]).otherwise(0))
+    return places.withColumn("position", (F.col("nth") + skipped).cast("int")).drop("skips").join(
+        positions.select("movie_id", "position"), "position").drop("position")

@@ -18,6 +18,7 @@ request_id; no step materialises users x movies.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +30,7 @@ from marquee.operators import content as ct
 from marquee.operators import factorization as fz
 from marquee.operators import features as ft
 from marquee.operators import popularity as pop
-from marquee.operators.ranking import global_top_k, top_k
+from marquee.operators.ranking import first_unseen, global_top_k, numbered, top_k
 from marquee.plans import routing
 from marquee.sources import catalog as cat
 from marquee.sources.requests import MAX_COUNT
@@ -43,6 +44,7 @@ SECTIONS = {
     "popularity_boost": ("Popular right now", "Trending across the catalog"),
     "predicted": ("Predicted for you", "Predicted to match your taste"),
     "diversity": ("Something different", "Widens the genres in your list"),
+    "custom": ("Picked for you", "Suggested by your recommender"),
     "fallback": ("Trending now", "Popular with everyone right now"),
 }
 # Section shares of the requested length n (rounded up; the last takes the rest).
@@ -76,17 +78,7 @@ class Model:
     neighbours: DataFrame       # user_id, rank, neighbor_id, similarity
     svd: fz.SvdModel
     params: Params = field(default_factory=Params)
-
-
-def train(catalog: DataFrame, clean: DataFrame, params: Params | None = None) -> Model:
-    """Fit features, similarities, factors and popularity once."""
-    p = params or Params()
-    scored = pop.popularity_scores(catalog)
-    feats = ft.item_features(catalog, p.vocabulary_size)
-    sims = ct.content_similarity(feats, p.content_neighbours, p.block_size)
-    nbrs = cf.user_similarity(clean, p.user_neighbours, p.low, p.block_size)
-    svd = fz.svd_factorize(clean, p.n_factors, p.low)
-    return Model(scored, clean, feats, sims, nbrs, svd, p)
+    positions: DataFrame | None = None  # movie_id, position by popularity
 
 
 def fit(catalog: DataFrame, clean: DataFrame, path: str, params: Params | None = None) -> Model:
@@ -106,6 +98,7 @@ def fit(catalog: DataFrame, clean: DataFrame, path: str, params: Params | None =
         return spark.read.parquet(f"{path}/{name}")
 
     scored = written(pop.popularity_scores(catalog), "catalog")
+    written(trending_positions(scored), "trending_positions")
     ratings = written(clean, "ratings")
     feats = written(ft.item_features(scored, p.vocabulary_size), "item_features")
     written(ct.content_similarity(feats, p.content_neighbours, p.block_size), "content_similarity")
@@ -116,24 +109,6 @@ def fit(catalog: DataFrame, clean: DataFrame, path: str, params: Params | None =
     return load_model(spark, path)
 
 
-def save_model(model: Model, path: str) -> dict[str, str]:
-    """Write every artifact as a Parquet table under ``path``; returns name -> path."""
-    tables = {
-        "catalog": model.catalog, "ratings": model.clean, "item_features": model.features,
-        "content_similarity": model.content_sims, "user_neighbours": model.neighbours,
-    }
-    out = {}
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
-        out[name] = f"{path}/{name}"
-    fz.save_svd(model.svd, f"{path}/svd")
-    spark = model.catalog.sparkSession
-    p = model.params
-    spark.createDataFrame([tuple(vars(p).values())], list(vars(p).keys())).write.mode(
-        "errorifexists").parquet(f"{path}/params")
-    return out
-
-
 def load_model(spark: SparkSession, path: str) -> Model:
     """Reload a saved model; the SVD right factors come back to the driver for scoring."""
     import numpy as np
@@ -153,7 +128,8 @@ def load_model(spark: SparkSession, path: str) -> Model:
     rows = _rows_from_columns(clean, columns, p.low)
     svd = fz.SvdModel(columns, rows, sv, read(f"{path}/svd/movie_factors"), v, k)
     return Model(read(f"{path}/catalog"), clean, read(f"{path}/item_features"),
-                 read(f"{path}/content_similarity"), read(f"{path}/user_neighbours"), svd, p)
+                 read(f"{path}/content_similarity"), read(f"{path}/user_neighbours"), svd, p,
+                 read(f"{path}/trending_positions"))
 
 
 def _rows_from_columns(clean: DataFrame, columns: DataFrame, low: int) -> DataFrame:
@@ -271,25 +247,25 @@ def ranked(cands: DataFrame, score: str, quota: Column) -> DataFrame:
     return top_k(cands, quota, ["request_id"], order, rank_col="item_pos")
 
 
-def trending_boost(requests: DataFrame, model: Model, share: float, max_n: int = MAX_COUNT) -> DataFrame:
-    """The request's quota of unseen top trending movies."""
-    quota_max = math.ceil(max_n * share)
-    seen_max = _max_seen(requests, model.clean)
-    head = global_top_k(model.catalog.select("movie_id", "popularity_score"),
-                        quota_max + seen_max, pop.popularity_order(), rank_col="o_rank")
-    listed = head.agg(F.sort_array(F.collect_list(
-        F.struct("o_rank", "movie_id", "popularity_score"))).alias("top"))
-    cands = (requests.select("request_id", "user_id", F.col("num_recommendations").alias("n"))
-             .crossJoin(F.broadcast(listed)).select("request_id", "user_id", "n", F.explode("top").alias("t"))
-             .select("request_id", "user_id", "n", "t.movie_id", "t.popularity_score"))
-    return ranked(_exclude_seen(cands, model.clean), "popularity_score", F.ceil(F.col("n") * share))
+def trending_positions(catalog: DataFrame) -> DataFrame:
+    """Every catalog movie's place in the order of popularity."""
+    return numbered(catalog.select("movie_id", "popularity_score"), pop.popularity_order())
+
 
+def _trending_unseen(wanted: DataFrame, model: Model, listed: DataFrame | None = None) -> DataFrame:
+    """The ``need`` most popular movies of each request that are neither ``listed`` nor rated by the user."""
+    seen = wanted.select("request_id", "user_id").join(model.clean.select("user_id", "movie_id"), "user_id").select(
+        "request_id", "movie_id")
+    if listed is not None:
+        seen = seen.unionByName(listed.select("request_id", "movie_id"))
+    found = first_unseen(wanted, seen, model.positions, "request_id")
+    return found.withColumnRenamed("nth", "item_pos").join(model.catalog.select("movie_id", "popularity_score"), "movie_id")
 
-def _max_seen(requests: DataFrame, clean: DataFrame) -> int:
-    counts = clean.join(requests.select("user_id").distinct(), "user_id", "left_semi").groupBy(
-        "user_id").count()
-    m = counts.agg(F.max("count")).first()[0]
-    return int(m or 0)
+
+def trending_boost(requests: DataFrame, model: Model, share: float) -> DataFrame:
+    """The request's quota of unseen top trending movies."""
+    wanted = requests.select("request_id", "user_id", F.col("num_recommendations").alias("n")).withColumn("need", _quota(share))
+    return _trending_unseen(wanted, model)
 
 
 def balanced_hybrid_lists(requests: DataFrame, model: Model) -> DataFrame:
@@ -347,9 +323,8 @@ def collaborative_primary_lists(requests: DataFrame, model: Model) -> DataFrame:
 
 def merge_with_fallback(sections: DataFrame, requests: DataFrame, model: Model) -> DataFrame:
     """First occurrence of each movie wins (section order, then position); the
-    list is cut at n; short lists are filled with unseen, unlisted trending
-    movies.  The trending head is long enough for the longest exclusion set
-    among these requests, so every list that can be filled is filled.
+    list is cut at n; short lists are filled with the most popular movies that
+    are neither listed nor rated by the user.
     """
     w_first = Window.partitionBy("request_id", "movie_id").orderBy("section_pos", "item_pos")
     first = sections.withColumn("_o", F.row_number().over(w_first)).filter(F.col("_o") == 1).drop("_o")
@@ -358,21 +333,8 @@ def merge_with_fallback(sections: DataFrame, requests: DataFrame, model: Model)
     counts = kept.groupBy("request_id").agg(F.count(F.lit(1)).alias("have"))
     short = (requests.select("request_id", "user_id", F.col("num_recommendations").alias("n"))
              .join(counts, "request_id", "left")
-             .withColumn("have", F.coalesce("have", F.lit(0)))
-             .filter(F.col("have") < F.col("n")))
-    seen_max = _max_seen(requests, model.clean)
-    head = global_top_k(model.catalog.select("movie_id", "popularity_score"),
-                        2 * MAX_COUNT + seen_max, pop.popularity_order(), rank_col="o_rank")
-    head_list = head.agg(F.sort_array(F.collect_list(
-        F.struct("o_rank", "movie_id", "popularity_score"))).alias("top"))
-    fill = (short.crossJoin(F.broadcast(head_list))
-            .select("request_id", "user_id", "n", "have", F.explode("top").alias("t"))
-            .select("request_id", "user_id", "n", "have", "t.movie_id", "t.popularity_score",
-                    F.col("t.o_rank").alias("item_pos")))
-    fill = _exclude_seen(fill, model.clean).join(kept.select("request_id", "movie_id"),
-                                                 ["request_id", "movie_id"], "left_anti")
-    fill = top_k(fill, F.col("n") - F.col("have"), ["request_id"], [F.col("item_pos").asc()],
-                 rank_col="_f").drop("_f", "have")
+             .withColumn("need", (F.col("n") - F.coalesce("have", F.lit(0))).cast("int")).drop("have"))
+    fill = _trending_unseen(short, model, kept)
     filled = _section(fill, "fallback", 99, "popularity_score")
     return _cut(kept.drop("rank").unionByName(filled))
 
@@ -380,22 +342,45 @@ def merge_with_fallback(sections: DataFrame, requests: DataFrame, model: Model)
 # -- whole batch ------------------------------------------------------------
 
 
-def recommend(valid: DataFrame, model: Model) -> DataFrame:
+# Each strategy's list builder.
+STRATEGIES: dict[str, Callable[[DataFrame, Model], DataFrame]] = {
+    routing.POPULARITY: cold_start_lists,
+    routing.HYBRID: balanced_hybrid_lists,
+    routing.COLLABORATIVE: collaborative_primary_lists,
+}
+
+
+def custom_lists(recommend_scores: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, Model], DataFrame]:
+    """A list builder from a caller's own recommender.
+
+    ``recommend_scores`` takes requests and returns request_id, movie_id and
+    score.  The best unseen movies make the list, and trending ones fill it.
+    """
+    def lists(requests: DataFrame, model: Model) -> DataFrame:
+        known = requests.select("request_id", "user_id", F.col("num_recommendations").alias("n"))
+        scores = known.join(recommend_scores(requests).withColumnRenamed("score", "collab_score"), "request_id").join(
+            model.catalog.select("movie_id"), "movie_id", "left_semi")
+        best = ranked(_exclude_seen(scores, model.clean), "collab_score", F.col("n"))
+        return merge_with_fallback(_section(best, "custom", 0, "collab_score"), requests, model)
+
+    return lists
+
+
+def recommend(valid: DataFrame, model: Model, custom: Mapping[str, Callable[[DataFrame, Model], DataFrame]] | None = None,
+              routes: Mapping[str, Column] | None = None) -> DataFrame:
     """Route, generate, merge, limit and format lists for every valid request.
 
+    ``custom`` adds strategies or replaces built-in ones by name, and
+    ``routes`` sends the requests that meet a condition to them.
     Columns: request_id, user_id, strategy, rank, movie_id, title,
     vote_average, genres, overview, section, recommendation_reason and the
     four score columns.
     """
-    routed = routing.route_requests(valid, model.clean, model.params.low, model.params.high)
-    routed = routed.persist()
-    by = {s: routed.filter(F.col("strategy") == s) for s in
-          (routing.POPULARITY, routing.HYBRID, routing.COLLABORATIVE)}
-    lists = (cold_start_lists(by[routing.POPULARITY], model).withColumn("strategy", F.lit(routing.POPULARITY))
-             .unionByName(balanced_hybrid_lists(by[routing.HYBRID], model)
-                          .withColumn("strategy", F.lit(routing.HYBRID)))
-             .unionByName(collaborative_primary_lists(by[routing.COLLABORATIVE], model)
-                          .withColumn("strategy", F.lit(routing.COLLABORATIVE))))
+    routed = routing.route_requests(valid, model.clean, model.params.low, model.params.high, routes).persist()
+    lists = None
+    for strategy, build in {**STRATEGIES, **(custom or {})}.items():
+        own = build(routed.filter(F.col("strategy") == strategy), model).withColumn("strategy", F.lit(strategy))
+        lists = own if lists is None else lists.unionByName(own)
     return format_recommendations(lists, model.catalog)
 
 

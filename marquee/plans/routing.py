@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import strip_ws
@@ -23,9 +25,12 @@ def strategy_for(count: Column, low: int = LOW, high: int = HIGH) -> Column:
             .otherwise(F.lit(COLLABORATIVE)))
 
 
-def route_requests(valid: DataFrame, clean: DataFrame, low: int = LOW, high: int = HIGH) -> DataFrame:
+def route_requests(valid: DataFrame, clean: DataFrame, low: int = LOW, high: int = HIGH,
+                   routes: Mapping[str, Column] | None = None) -> DataFrame:
     """Adds rating_count (clean ratings of the user, 0 if none) and strategy.
 
+    ``routes`` gives further strategies the requests that meet their conditions.
+
     The per-user counts are one row per user; a user sending a large share of
     the requests is a skewed key on the request side only, which adaptive
     execution splits.
@@ -33,7 +38,10 @@ def route_requests(valid: DataFrame, clean: DataFrame, low: int = LOW, high: int
     counts = rating_counts(clean)
     routed = valid.join(counts, "user_id", "left").withColumn(
         "rating_count", F.coalesce(F.col("rating_count"), F.lit(0)).cast("long"))
-    return routed.withColumn("strategy", strategy_for(F.col("rating_count"), low, high))
+    strategy = strategy_for(F.col("rating_count"), low, high)
+    for name, condition in (routes or {}).items():
+        strategy = F.when(condition, F.lit(name)).otherwise(strategy)
+    return routed.withColumn("strategy", strategy)
 
 
 def request_outcomes(validated: DataFrame, clean: DataFrame) -> DataFrame:
@@ -63,3 +71,20 @@ def resolve_liked_titles(valid: DataFrame, titles: DataFrame) -> DataFrame:
         "title", strip_ws("liked_title"))
     return keyed.join(titles, "title").select(
         "request_id", (F.col("pos") + 1).cast("int").alias("position"), "liked_title", "movie_id")
+
+
+def routing_audit(served: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Served lists by the strategy that the user's ratings called for at that moment and the one that served.
+
+    ``served`` has request_id, user_id, strategy and shown_at, one row per
+    list.  Only ratings given before a list count, each movie once.  Times are
+    compared in one sorted pass per user, so lists and ratings are never paired.
+    """
+    first = ratings.groupBy("user_id", "movie_id").agg(F.min("rated_at").alias("at"))
+    events = served.select("user_id", F.col("shown_at").alias("at"), "strategy", F.lit(0).alias("rated")).unionByName(
+        first.select("user_id", "at", F.lit(None).cast("string").alias("strategy"), F.lit(1).alias("rated")))
+    # A list comes before ratings of the same instant, which don't count for it.
+    so_far = Window.partitionBy("user_id").orderBy("at", "rated").rowsBetween(Window.unboundedPreceding, 0)
+    counted = events.withColumn("rating_count", F.sum("rated").over(so_far)).filter("rated = 0")
+    return counted.groupBy(strategy_for(F.col("rating_count")).alias("expected_strategy"), "strategy").agg(
+        F.count(F.lit(1)).alias("lists"), F.countDistinct("user_id").alias("users"))

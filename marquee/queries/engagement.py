@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import reports
+from marquee.operators import engagement as eg
+from marquee.plans import reports, routing
 from marquee.queries.catalog import CURRENT_CATALOG_SQL, load_catalog
 from marquee.queries.ratings import CLEAN_RATINGS_SQL, VALID_REQUESTS_SQL, load_clean_ratings
 from marquee.session import run_dir
@@ -169,6 +170,27 @@ SELECT v.request_id, v.user_id, coalesce(strategy, 'unknown') AS strategy, coale
 FROM valid v LEFT JOIN pr USING (request_id)"""
 
 
+CATALOG_EXPOSURE_SQL = ENGAGEMENT_SQL + r""",
+s AS (SELECT strategy, request_id, movie_id, genres FROM served JOIN catalog USING (movie_id)),
+x AS (SELECT strategy, movie_id, count(s.request_id) AS x
+      FROM (SELECT DISTINCT strategy FROM s) CROSS JOIN (SELECT movie_id FROM catalog) LEFT JOIN s USING (strategy, movie_id)
+      GROUP BY ALL),
+i AS (SELECT *, row_number() OVER (PARTITION BY strategy ORDER BY x) AS i, count(*) OVER (PARTITION BY strategy) AS n FROM x),
+g AS (SELECT strategy, avg(c) AS mean_genres FROM (
+        SELECT strategy, request_id, len(list_distinct(flatten(list(genres)))) AS c FROM s GROUP BY ALL) GROUP BY 1)
+SELECT strategy, CAST(sum(x) AS BIGINT) AS impressions, count(*) FILTER (WHERE x > 0) AS movies_shown,
+       count(*) FILTER (WHERE x > 0) / any_value(n) AS coverage,
+       sum((2 * i - n - 1) * x) / (any_value(n) * sum(x)) AS gini, any_value(mean_genres) AS mean_genres
+FROM i JOIN g USING (strategy) GROUP BY strategy"""
+
+ROUTING_AUDIT_SQL = ENGAGEMENT_SQL + r""",
+lists AS (SELECT request_id, user_id, strategy, shown_at FROM served QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY rank) = 1),
+n AS (SELECT l.request_id, l.user_id, l.strategy, count(DISTINCT r.movie_id) AS c
+      FROM lists l LEFT JOIN ratings r ON r.user_id = l.user_id AND r.rating BETWEEN 1 AND 5 AND r.rated_at < l.shown_at GROUP BY ALL)
+SELECT CASE WHEN c < 3 THEN 'popularity' WHEN c < 10 THEN 'hybrid' ELSE 'collaborative_primary' END AS expected_strategy,
+       strategy, count(*) AS lists, count(DISTINCT user_id) AS users FROM n GROUP BY ALL"""
+
+
 def load_served(spark: SparkSession, data_dir: str) -> DataFrame:
     return served_impressions(read_table(spark, data_dir, "impressions"))
 
@@ -276,3 +298,16 @@ def write_feedback_events(spark: SparkSession, data_dir: str) -> DataFrame:
     written = spark.read.parquet(staged)
     sinks.append_json_events(written, out)
     return written.select("event_id", "event")
+
+
+def catalog_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalog each strategy shows, how unevenly, and how many genres a list spans."""
+    return eg.catalog_exposure(load_served(spark, data_dir), load_catalog(spark, data_dir))
+
+
+def routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served lists by the strategy that served them and the one that the user's ratings called for."""
+    first = load_served(spark, data_dir).groupBy("request_id").agg(
+        F.min(F.struct("rank", "user_id", "strategy", "shown_at")).alias("first")).select("request_id", "first.*")
+    rated = read_table(spark, data_dir, "ratings").filter("rating BETWEEN 1 AND 5")
+    return routing.routing_audit(first, rated)

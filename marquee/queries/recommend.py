@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import factorization as fz
 from marquee.operators import popularity as pop
 from marquee.operators.interactions import holdout_split
-from marquee.plans import evaluation, recommend, routing
+from marquee.plans import cache, evaluation, recommend, routing
 from marquee.queries.catalog import POPULARITY_SCORES_SQL, load_catalog
 from marquee.queries.ratings import CLEAN_RATINGS_SQL, load_clean_ratings, load_valid_requests
 from marquee.session import run_dir
+from marquee.sources.tables import read_table
 
 COLD_START_RECOMMENDATIONS_SQL = POPULARITY_SCORES_SQL + "," + CLEAN_RATINGS_SQL + r""",
 cnt AS (SELECT user_id, count(*) AS c FROM clean GROUP BY 1),
@@ -151,22 +153,43 @@ def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_recommendation_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists cached four minutes before the last request, refreshed at the last
-    request: unchanged, still fresh profiles keep their lists; changed or
-    expired ones are recomputed (five-minute lifetime)."""
-    from marquee.plans import cache
+    """The cache brought up to date as of the last entry stored in it.
 
-    valid = load_valid_requests(spark, data_dir)
+    Lists of unchanged profiles stay for five minutes; expired lists and those
+    of changed or new profiles are computed anew.
+    """
+    cached = read_table(spark, data_dir, "cached_lists")
+    as_of = F.lit(cached.agg(F.max("cached_at")).first()[0]).cast("timestamp")
     model = _model(spark, data_dir)
-    last = valid.agg(F.max("requested_at").alias("t")).first()["t"]
-    as_of = F.lit(last).cast("timestamp")
-    before = as_of - F.expr("INTERVAL 240 SECONDS")
-    old_profiles = cache.latest_profiles(valid, before)
-    previous = (recommend.recommend(old_profiles, model)
-                .join(old_profiles.select("request_id", cache.profile_key().alias("profile_key")), "request_id")
-                .withColumn("computed_at", before))
-    staged = f"{run_dir(spark, 'cache')}/previous"
-    previous.write.mode("errorifexists").parquet(staged)
-    now_profiles = cache.latest_profiles(valid, as_of)
-    return cache.refresh(spark.read.parquet(staged), now_profiles, as_of,
-                         lambda p: recommend.recommend(p, model))
+    return cache.refresh(cached, cache.latest_profiles(load_valid_requests(spark, data_dir), as_of), as_of,
+                         lambda profiles: recommend.recommend(profiles, model))
+
+
+def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of factorizations with 10 to 100 factors on held-out ratings.
+
+    The chosen number is then fitted on all ratings and saved as model tables.
+    """
+    clean = load_clean_ratings(spark, data_dir)
+    tuned = evaluation.tune_factors(holdout_split(clean), load_catalog(spark, data_dir))
+    chosen = tuned.filter("chosen").first()["factors"]
+    fz.save_svd(fz.svd_factorize(clean, chosen), f"{run_dir(spark, 'models')}/factors")
+    return tuned
+
+
+def custom_recommender_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's recommender, the number of good ratings per movie, beside the popularity baseline."""
+    catalog = load_catalog(spark, data_dir)
+
+    def most_liked(train: DataFrame, users: DataFrame, k: int) -> DataFrame:
+        likes = train.filter("rating >= 4.0").groupBy("movie_id").agg(F.count(F.lit(1)).alias("likes"))
+        scored = catalog.select("movie_id").join(likes, "movie_id", "left").fillna(0, "likes")
+        return evaluation.popularity_lists(users, train, scored, k, [F.col("likes").desc(), F.col("movie_id").asc()])
+
+    compared = evaluation.compare_systems(holdout_split(load_clean_ratings(spark, data_dir)), pop.popularity_scores(catalog),
+                                          catalog, custom={"custom": most_liked}, built_in=False).persist()
+    metrics = ["precision_at_5", "recall_at_5", "ndcg_at_5"]
+    base = compared.filter("system = 'popularity'").first()
+    return compared.select("system", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), F.lit(base[m]).cast("double").alias("baseline_value"),
+                 F.col(f"{m}_pct_change").alias("pct_change")) for m in metrics])).alias("m")).select("system", "m.*")

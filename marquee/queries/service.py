@@ -126,6 +126,16 @@ SELECT coalesce(strategy, 'unknown') AS strategy, count(*) AS requests,
 FROM d GROUP BY 1"""
 
 
+MOVING_SERVICE_METRICS_SQL = "WITH" + ACCESS_REQUESTS_SQL + r""",
+w AS (SELECT time_bucket(INTERVAL 1 MINUTE, ts) + to_minutes(CAST(m AS INTEGER)) AS window_end, *
+      FROM dreq CROSS JOIN range(1, 6) t(m))
+SELECT window_end, path, count(*) AS requests, count(*) / 300 AS rate,
+       CASE WHEN count(status) > 0 THEN 100 * count(*) FILTER (WHERE status BETWEEN 400 AND 499) / count(status) END AS pct_4xx,
+       CASE WHEN count(status) > 0 THEN 100 * count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(status) END AS pct_5xx,
+       quantile_cont(1000 * request_time_s, 0.95) AS p95_ms
+FROM w GROUP BY ALL"""
+
+
 def load_requests(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:
     """Parsed proxy requests, identical lines counted once."""
     return al.distinct_requests(read_table(spark, data_dir, "access_log"), keep_line=keep_line)
@@ -161,6 +171,11 @@ def request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.request_rate(load_requests(spark, data_dir))
 
 
+def moving_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's five-minute metrics per path, a point every minute."""
+    return mon.moving_metrics(load_requests(spark, data_dir))
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.latency_percentiles(load_requests(spark, data_dir))
 

@@ -56,6 +56,16 @@ FEEDBACK_EVENTS = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+CACHED_LISTS = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("liked_movies", T.ArrayType(T.StringType())),
+    T.StructField("preferred_genres", T.ArrayType(T.StringType())),
+    T.StructField("num_recommendations", T.IntegerType()),
+    T.StructField("movie_ids", T.ArrayType(T.LongType())),
+    T.StructField("cached_at", T.TimestampType()),
+])
+
 LOG_LINES = T.StructType([T.StructField("line", T.StringType())])
 
 TABLES = {
@@ -64,6 +74,7 @@ TABLES = {
     "profile_requests": PROFILE_REQUESTS,
     "impressions": IMPRESSIONS,
     "feedback_events": FEEDBACK_EVENTS,
+    "cached_lists": CACHED_LISTS,
     "access_log": LOG_LINES,
     "app_log": LOG_LINES,
 }

@@ -1,6 +1,9 @@
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.plans import cache
 from marquee.queries import content, recommend, streams
 
 
@@ -24,15 +27,29 @@ def test_approx_neighbours_are_exact_scores_with_good_recall(spark, mid_dir):
     assert found >= 0.5, found
 
 
-def test_cache_refresh_keeps_fresh_and_recomputes_changed(spark, small_dir):
-    out = recommend.refresh_recommendation_cache(spark, small_dir).persist()
-    statuses = {r.cache_status for r in out.select("cache_status").distinct().collect()}
-    assert statuses <= {"kept", "recomputed"} and statuses
-    per_user = out.groupBy("user_id").agg(F.count_distinct("profile_key").alias("k"),
-                                         F.count_distinct("cache_status").alias("s"))
-    assert per_user.filter("k > 1 OR s > 1").count() == 0
-    dup = out.groupBy("user_id", "rank").count().filter("count > 1")
-    assert dup.count() == 0
+def test_cache_refresh_keeps_only_fresh_lists_of_the_same_profile(spark):
+    now = datetime(2026, 5, 1)
+    ago = lambda seconds: now - timedelta(seconds=seconds)
+    profile = "user_id long, liked_movies array<string>, preferred_genres array<string>, num_recommendations int"
+    cached = spark.createDataFrame([
+        (1, ["A", "B"], None, None, [11], ago(299)), (1, ["A", "B"], [], 10, [12], ago(10)),  # the newer entry stays
+        (2, [], [], 10, [21], ago(300)),  # expired
+        (3, [], ["Drama"], 10, [31], ago(1)),  # another profile than now
+        (5, [], [], 10, [51], ago(-1)),  # stored after the refresh
+    ], f"{profile}, movie_ids array<long>, cached_at timestamp")
+    profiles = spark.createDataFrame([(100 + u, u, liked, None, 10) for u, liked in (
+        (1, ["B", "A"]), (2, []), (3, []), (4, []), (5, []))], f"request_id long, {profile}")
+    computed = lambda stale: stale.select("request_id", "user_id", F.explode(F.array(F.lit(1), F.lit(2))).alias("rank")).withColumn(
+        "movie_id", 10 - F.col("rank").cast("long"))
+    got = {r.user_id: (r.cache_status, r.movie_ids) for r in cache.refresh(cached, profiles, F.lit(now), computed).collect()}
+    assert got == {1: ("kept", [12])} | {u: ("recomputed", [9, 8]) for u in (2, 3, 4, 5)}
+
+
+def test_cache_refresh_over_tables(spark, small_dir):
+    out = recommend.refresh_recommendation_cache(spark, small_dir)
+    rows = out.collect()
+    assert len({r.user_id for r in rows}) == len(rows) > 0
+    assert {r.cache_status for r in rows} == {"kept", "recomputed"}
 
 
 def test_stream_scoring_equals_batch(spark, small_dir):

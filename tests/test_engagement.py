@@ -7,6 +7,8 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
 CASES = [
+    (q.catalog_exposure, q.CATALOG_EXPOSURE_SQL),
+    (q.routing_audit, q.ROUTING_AUDIT_SQL),
     (q.click_through_rate, q.CLICK_THROUGH_RATE_SQL),
     (q.ab_test, q.AB_TEST_SQL),
     (q.feedback_funnel, q.FEEDBACK_FUNNEL_SQL),

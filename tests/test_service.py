@@ -5,6 +5,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
 CASES = [
+    (q.moving_service_metrics, q.MOVING_SERVICE_METRICS_SQL),
     (q.parse_access_log, q.PARSE_ACCESS_LOG_SQL),
     (q.request_counts, q.REQUEST_COUNTS_SQL),
     (q.avg_response_time, q.AVG_RESPONSE_TIME_SQL),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
+from marquee.llm.joins import spread_join
 from marquee.llm.storage import stored, table
 from marquee.llm.words import mix, shingle_hashes, word_hashes
 
@@ -29,12 +30,9 @@ PLACES = 1 << 18  # counters of document frequencies; shingles share them evenly
 TILE = 512  # texts of a large group that are compared with as many others at a time
 _ROWS = 4096  # shingles sampled at once
 
-_SEEDS = mix(np.arange(1, BANDS * BAND_SAMPLES + 1, dtype=np.uint64))
-_UNIFORM = (np.arange(1 << 16) + 0.5) / (1 << 16)
-_EXPONENTIAL = -np.log(_UNIFORM).astype(np.float32)
+_FACTORS = mix(np.arange(1, BANDS * BAND_SAMPLES + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 _GRID = np.linspace(0, 30, 300_001)
-_GAMMA = np.interp(_UNIFORM, 1 - (1 + _GRID) * np.exp(-_GRID), _GRID).astype(np.float32)  # quantiles of Gamma(2, 1)
-_UNIFORM = _UNIFORM.astype(np.float32)
+_GAMMA = np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), 1 - (1 + _GRID) * np.exp(-_GRID), _GRID).astype(np.float32)  # quantiles
 
 
 def _places(shingles: np.ndarray) -> np.ndarray:
@@ -47,8 +45,8 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(PLACES, dtype=np.int64)
         for batch in batches:
-            for text in batch["_bytes"]:
-                seen += np.bincount(_places(np.unique(shingle_hashes(word_hashes(text), SHINGLE_WORDS))), minlength=PLACES)
+            places = [_places(np.unique(shingle_hashes(word_hashes(text), SHINGLE_WORDS))) for text in batch["_bytes"]]
+            seen += np.bincount(np.concatenate(places), minlength=PLACES)
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"_place": found, "_n": seen[found]})
 
@@ -65,18 +63,32 @@ def shingle_weights(counts: np.ndarray) -> np.ndarray:
     return (1 / np.sqrt(1 + np.log(np.maximum(1, counts / usual)) / 4)).astype(np.float32)
 
 
+def _uniform(draws: np.ndarray) -> np.ndarray:
+    """16-bit numbers as numbers between 0 and 1."""
+    out = draws.astype(np.float32)
+    out += 0.5
+    out *= 1 / (1 << 16)
+    return out
+
+
 def samples(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Improved consistent weighted samples of one text, each as a hash of the shingle and its level."""
-    best, chosen = np.full(len(_SEEDS), np.inf, np.float32), np.zeros(len(_SEEDS), np.uint64)
-    low = np.uint64(0xFFFF)
+    best, chosen = np.full(len(_FACTORS), np.inf, np.float32), np.zeros(len(_FACTORS), np.uint64)
     for start in range(0, len(shingles), _ROWS):
         own = shingles[start:start + _ROWS]
-        bits = mix(own[None, :] ^ _SEEDS[:, None])
-        r = _GAMMA[bits & low]
-        beta = _UNIFORM[(bits >> np.uint64(16)) & low]
-        log_c = np.log(_EXPONENTIAL[(bits >> np.uint64(32)) & low] + _EXPONENTIAL[bits >> np.uint64(48)])
-        level = np.floor(np.log(weights[start:start + _ROWS]) / r + beta)
-        key = log_c - r * (level - beta + 1)
+        bits = own * _FACTORS
+        bits ^= bits >> np.uint64(32)
+        draws = bits.view(np.uint16).reshape(*bits.shape, 4)
+        r = _GAMMA.take(draws[..., 0].astype(np.intp), mode="clip")
+        beta, key, other = (_uniform(draws[..., i]) for i in (1, 2, 3))
+        key *= other
+        np.log(key, out=key)  # minus the sum of two exponential draws, which is of Gamma(2, 1)
+        np.log(-key, out=key)
+        level = np.log(weights[start:start + _ROWS]) / r
+        level += beta
+        np.floor(level, out=level)
+        beta -= level + 1
+        key += r * beta
         at = np.argmin(key, axis=1)[:, None]
         least = np.take_along_axis(key, at, axis=1)[:, 0]
         level = np.take_along_axis(level, at, axis=1)[:, 0].astype(np.int64).astype(np.uint64)
@@ -176,7 +188,8 @@ def duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataF
     texts = keyed.select("_id", text.alias("_bytes"))
     weights = spark.sparkContext.broadcast(shingle_weights(document_frequencies(texts)))
     candidates = stored(candidate_groups(texts, weights), "candidates")
-    wanted = texts.join(candidates.select("_id").distinct(), "_id", "left_semi").dropDuplicates(["_id"])
+    # A merge join at every size: there may be as many candidates as documents.
+    wanted = texts.join(candidates.select("_id").distinct().hint("merge"), "_id", "left_semi").dropDuplicates(["_id"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("_id", ignore_index=True)
@@ -193,8 +206,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the least id in its class of copies and near copies, and the size of the class."""
     classes = duplicate_classes(table(spark, tables_dir, "documents").select("doc_id", "text"))
     rows = stored(classes.select("_doc.doc_id", "_class"), "duplicate-classes")
-    named = rows.groupBy("_class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return rows.join(named, "_class").select("doc_id", "class_id", "class_size")
+    named = (rows.groupBy("_class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+             .filter("class_size > 1"))
+    return spread_join(rows, named, ["_class"], ["doc_id"], "left").select(
+        "doc_id", F.when(F.isnull("class_size"), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"))
 
 
 def first_of_each_class(docs: DataFrame) -> DataFrame:

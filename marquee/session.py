@@ -39,13 +39,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def check_settings(spark: SparkSession) -> None:
+    """Raise if the session isn't set up as the jobs need it.
+
+    Days, hours and log times are UTC.  Executors on other machines read what
+    a job keeps, so a cluster needs ``spark.checkpoint.dir`` on shared storage.
+    """
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    if zone.removeprefix("Etc/") not in ("UTC", "GMT", "UCT", "Universal", "Zulu", "Z", "+00:00"):
+        raise ValueError(f"spark.sql.session.timeZone is {zone}; the jobs need UTC")
+    sc = spark.sparkContext
+    if not (sc.master.startswith("local[") or sc.master == "local" or sc.getCheckpointDir()
+            or sc.getConf().get("spark.checkpoint.dir")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage.  When it is unset
-    (a local test session) a fresh local folder is created and registered as
-    the session's checkpoint folder, so later calls in the same session agree.
+    Where it is unset, which only a local session may leave it, a new local
+    folder is registered as the session's checkpoint folder, so later calls in
+    the same session agree.
     """
+    check_settings(spark)
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not path:

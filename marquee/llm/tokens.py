@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-import unicodedata
+from array import array
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000  # about 200 MB in each Python process; a full cache starts anew
+CACHED_WORDS = 1_500_000  # about 250 MB in each Python process; a full cache starts anew
+
+# What the tokenizer encodes one by one within a word: contractions, letters, single digits, other marks.
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -18,57 +20,50 @@ def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return f.read()
 
 
-class WordTokenizer:
+def _byte_characters() -> dict[int, str]:
+    """The printable character by which byte-level vocabularies write each byte."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class WordTokenizer(dict):
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, as little-endian 32-bit ids.
 
-    The tokenizer must drop white space and end every word with its own word
-    suffix, so that what stands between white space is encoded by itself and
-    needs to be encoded once.
+    The tokenizer must drop white space and split words into the parts above,
+    so that what stands between white space is encoded by itself.  This
+    dictionary holds the ids of words seen before, and ``parts`` those of
+    their parts, of which new words mostly consist.
     """
 
     def __init__(self, content: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(content)
-        vocabulary = self.tokenizer.get_vocab()
-        suffix = self.tokenizer.model.end_of_word_suffix
-        if not suffix:
-            raise ValueError("the tokenizer has no word suffix")
-        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends[[i for word, i in vocabulary.items() if word.endswith(suffix)]] = True
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.separators = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
-        self.cache: dict[str, bytes] = {}
+        self.normalize, self.merge = self.tokenizer.normalizer.normalize_str, self.tokenizer.model.tokenize
+        self.characters = _byte_characters()
+        self.parts: dict[str, bytes] = {}
+        # Special tokens, and white space to str.split that the tokenizer keeps.
+        self.apart = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + list("\x1c\x1d\x1e\x1f")
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in (*self.special, *self.separators)) or not unicodedata.is_normalized("NFC", text):
-            return self._ids(text).tobytes()
-        if "Σ" not in text:  # str.lower writes it in another way at the end of a word
-            lower = text.lower()
-            text = lower if unicodedata.is_normalized("NFC", lower) else text
-        words = text.split()
+        if any(s in text for s in self.apart):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text.lower() if text.isascii() else text).split()))
+
+    def __missing__(self, word: str) -> bytes:
+        parts = _PARTS.findall(word.lower() if word.isascii() else self.normalize(word))
         try:
-            return b"".join(map(self.cache.__getitem__, words))
+            found = b"".join([self.parts[part] for part in parts])
         except KeyError:
-            self._learn(words)
-        return b"".join(map(self.cache.__getitem__, words))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        new = list({w for w in words if w not in self.cache})
-        # One call for all; a word that falls into several parts has as many ends.
-        ids = self._ids(" ".join(new))
-        parts = np.array([len(_PARTS.findall(w)) for w in new])
-        ends = np.flatnonzero(self.ends[ids]) + 1
-        if len(ends) == parts.sum() and len(ends) and ends[-1] == len(ids) and parts.min() > 0:
-            cuts = [0, *(4 * ends[np.cumsum(parts) - 1]).tolist()]
-            data = ids.tobytes()
-            self.cache.update((w, data[a:b]) for w, a, b in zip(new, cuts, cuts[1:]))
-        else:
-            self.cache.update((w, self._ids(w).tobytes()) for w in new)
-
+            found = b"".join([self.parts.get(part) or self._merged(part) for part in parts])
+        self[word] = found
+        return found
 
-# What the tokenizer encodes one by one within a word: contractions, letters, single digits, other marks.
-_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+", regex.IGNORECASE)
+    def _merged(self, part: str) -> bytes:
+        if len(self.parts) > CACHED_WORDS:
+            self.parts.clear()
+        text = part if part.isascii() else part.encode().decode("latin-1").translate(self.characters)
+        self.parts[part] = found = array("I", [token.id for token in self.merge(text)]).tobytes()
+        return found

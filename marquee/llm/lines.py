@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.joins import spread_join
 from marquee.llm.storage import stored, table
 
 LEAST_DOCUMENTS = 10
@@ -85,7 +86,8 @@ def lost_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
                    "frequent-lines")
     opened = found.filter("_open")
     whole = opened.groupBy(*_RUN).agg(F.sum("_new").alias("_docs")).filter(F.col("_docs") >= least).select(*_RUN)
-    lost = found.filter("not _open").select(*_ROW, "_line").union(opened.join(whole, _RUN).select(*_ROW, "_line"))
+    lost = found.filter("not _open").select(*_ROW, "_line").union(
+        spread_join(opened, whole, _RUN, [*_ROW, "_line"]).select(*_ROW, "_line"))
 
     @F.pandas_udf("binary")
     def bitmap(positions: pd.Series) -> pd.Series:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.joins import spread_join
 from marquee.llm.storage import stored, table
 from marquee.operators.ranking import dense_index, range_partitioned
 
@@ -82,10 +83,11 @@ def source_budgets(keyed: DataFrame) -> DataFrame:
     ranged = range_partitioned(keys, tasks, "_source", "_key")
     earlier = Window.partitionBy("_source").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     sums = ranged.groupBy("_p", "_source").agg(F.sum("_size").alias("_sum")).select(
-        "_p", "_source", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier"))
+        "_p", "_source", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier")).join(
+        targets.select("_source", "_rest"), "_source")
     within = Window.partitionBy("_p", "_source").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
-    reached = ranged.withColumn("_reached", F.sum("_size").over(within)).join(sums, ["_p", "_source"]).join(
-        targets.select("_source", "_rest"), "_source").withColumn("_before", F.col("_earlier") + F.col("_reached") - F.col("_size"))
+    reached = ranged.withColumn("_reached", F.sum("_size").over(within)).join(sums, ["_p", "_source"]).withColumn(
+        "_before", F.col("_earlier") + F.col("_reached") - F.col("_size"))
     last = (reached.filter((F.col("_before") <= F.col("_rest")) & (F.col("_before") + F.col("_size") > F.col("_rest")))
             .select("_source", F.col("_key").alias("_last"),
                     F.floor((F.col("_rest") - F.col("_before")) / F.col("_alike")).alias("_part")))
@@ -106,7 +108,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     keyed = stored(_keyed(table(spark, tables_dir, "documents")).select(
         F.col("_doc.doc_id").alias("doc_id"), "_source", "_size", "_key"), "document-keys")
-    mixed = keyed.join(source_budgets(keyed), "_source")
+    mixed = spread_join(keyed, source_budgets(keyed), ["_source"], ["_key"])
     return mixed.select("doc_id", F.col("_size").alias("size"), F.col("_total").alias("source_size"),
                         F.col("_target").alias("target"),
                         (F.col("_epochs") * F.col("_size") + _extra_words()).cast("long").alias("taken"))
@@ -122,4 +124,4 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     budgets = stored(source_budgets(stored(keyed.drop("_doc"), "document-keys")), "source-budgets")
     times = F.col("_epochs") + F.when((F.col("_size") > 0) & (2 * _extra_words() >= F.col("_size")), 1).otherwise(0)
     repeats = F.explode(F.array_repeat(F.lit(0), times.cast("int")))
-    return keyed.join(budgets, "_source").select("_doc", repeats).select("_doc.*")
+    return spread_join(keyed, budgets, ["_source"], ["_key"]).select("_doc", repeats).select("_doc.*")

@@ -25,6 +25,7 @@ from marquee.llm.tokens import WordTokenizer, tokenizer_json
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+_DOCUMENTS = 500  # whose tokens a task holds at once
 
 
 class RoomTree:
@@ -105,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, k
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, seen = _encoder(content.value), TaskContext.get().partitionId(), [0] * (most + 1)
-        for batch in batches:
+        for batch in (whole[at:at + _DOCUMENTS] for whole in batches for at in range(0, len(whole), _DOCUMENTS)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode(text) + end

@@ -8,7 +8,8 @@ from array import array
 import regex
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_500_000  # about 250 MB in each Python process; a full cache starts anew
+# At most about 150 MB in each Python process; a full cache starts anew.
+CACHED_WORDS, CACHED_PARTS = 300_000, 800_000
 
 # What the tokenizer encodes one by one within a word: contractions, letters, single digits, other marks.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -62,7 +63,7 @@ class WordTokenizer(dict):
         return found
 
     def _merged(self, part: str) -> bytes:
-        if len(self.parts) > CACHED_WORDS:
+        if len(self.parts) > CACHED_PARTS:
             self.parts.clear()
         text = part if part.isascii() else part.encode().decode("latin-1").translate(self.characters)
         self.parts[part] = found = array("I", [token.id for token in self.merge(text)]).tobytes()

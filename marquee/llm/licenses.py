@@ -21,6 +21,9 @@ from marquee.llm.license_texts import PASSAGES
 from marquee.llm.storage import table
 
 LEAST_SIMILARITY = 0.8
+# Words that most English texts hold.
+COMMON = frozenset("a an and any are as at be but by for from if in is it may not of on or that the this to under was with "
+                   "without you".split())
 
 
 def passage_bigrams(text: str) -> set[str]:
@@ -50,7 +53,7 @@ def needed_words(passages: list[set[str]], least: float) -> list[str]:
         if not uncovered:
             return sorted(chosen)
         # Long words are rare in other texts.
-        chosen.add(max(uncovered, key=lambda w: (min(len(w), 7), uncovered[w], w)))
+        chosen.add(max(uncovered, key=lambda w: (w not in COMMON, min(len(w), 7), uncovered[w], w)))
 
 
 def word_bigrams(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage works on all that the stage before it has kept: documents of low
-quality go, lines that many documents share go, one document of each class of
-near duplicates stays, sources are mixed to their target weights, and the
+quality go, lines that many documents share stay only where they first stand,
+one document of each class of near duplicates stays, sources are mixed to their target weights, and the
 tokens of what is left are packed into sequences.
 """
 
@@ -22,8 +22,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that at least ten of them share."""
-    return lines.cleaned_documents(docs)
+    """Documents with each line that at least ten of them share only at its first place."""
+    return lines.cleaned_documents(docs, keep_first=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

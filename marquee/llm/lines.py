@@ -55,11 +55,12 @@ def _frequent(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFr
 
     A run of equal hashes within a batch is decided at once.  The first and
     last run of a batch may go on in another batch or task: their lines stay
-    ``_open``.  ``_new`` is 1 where a run comes to another document.
+    ``_open``.  ``_new`` is 1 where a run comes to another document, and
+    ``_first`` marks the place at which a run starts in its batch.
     """
     before = None
     for batch in batches:
-        columns = batch[[*_RUN, *_ROW]].to_numpy()
+        columns, positions = batch[[*_RUN, *_ROW]].to_numpy(), batch["_line"].to_numpy()
         new = np.ones(len(columns), dtype=bool)
         new[1:] = (columns[1:] != columns[:-1]).any(axis=1)
         new[0] = before is None or (columns[0] != before).any()
@@ -69,12 +70,17 @@ def _frequent(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFr
         opened = np.zeros(len(starts), dtype=bool)
         opened[[0, -1]] = True
         kept = np.repeat(opened | (np.add.reduceat(new, starts, dtype=np.int64) >= least), sizes)
-        yield batch.assign(_open=np.repeat(opened, sizes), _new=new.astype(np.int32))[kept]
+        start = np.repeat(starts, sizes)
+        # Repeated rows have the first place in common.
+        first = (columns == columns[start]).all(axis=1) & (positions == positions[start])
+        yield batch.assign(_open=np.repeat(opened, sizes), _new=new.astype(np.int32), _first=first)[kept]
 
 
-def lost_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
+def lost_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, keep_first: bool = False) -> DataFrame:
     """A compressed bitmap (``_lost``) for each document that loses lines.
 
+    With ``keep_first`` a shared line stays at its first place by document and position.
+
     ``docs`` has the document's id and a hash of its text (``_id``, ``_text``)
     and the text itself (``_bytes``); rows that repeat both are one document.
     """
@@ -82,12 +88,19 @@ def lost_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines = line_hashes(docs).repartitionByRange(tasks, *_RUN, *_ROW).sortWithinPartitions(*_RUN, *_ROW, "_line")
     found = stored(lines.mapInPandas(lambda batches: _frequent(batches, least),
-                                     f"{', '.join(f'{c} long' for c in (*_RUN, *_ROW))}, _line int, _open boolean, _new int"),
+                                     f"{', '.join(f'{c} long' for c in (*_RUN, *_ROW))}, _line int, _open boolean, _new int, _first boolean"),
                    "frequent-lines")
     opened = found.filter("_open")
     whole = opened.groupBy(*_RUN).agg(F.sum("_new").alias("_docs")).filter(F.col("_docs") >= least).select(*_RUN)
-    lost = found.filter("not _open").select(*_ROW, "_line").union(
-        spread_join(opened, whole, _RUN, [*_ROW, "_line"]).select(*_ROW, "_line"))
+    closed = found.filter("not _open")
+    if keep_first:
+        place = F.struct(*_ROW, "_line")
+        whole = whole.join(opened.filter("_first").groupBy(*_RUN).agg(F.min(place).alias("_kept")), _RUN)
+        closed = closed.filter("not _first")
+    shared = spread_join(opened, whole, _RUN, [*_ROW, "_line"])
+    if keep_first:
+        shared = shared.filter(place != F.col("_kept"))
+    lost = closed.select(*_ROW, "_line").union(shared.select(*_ROW, "_line"))
 
     @F.pandas_udf("binary")
     def bitmap(positions: pd.Series) -> pd.Series:
@@ -113,18 +126,19 @@ def _without(text: str, lost: bytes | None) -> tuple[str, int, int]:
     return "\n".join(itertools.compress(lines, keep.tolist())), len(lines), int(len(lines) - keep.sum())
 
 
-def without_shared_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
+def without_shared_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, keep_first: bool = False) -> DataFrame:
     """Each document (``_doc``, a struct of its columns) with ``_kept``: its text without shared lines.
 
     ``_kept`` holds text, n_lines (before) and n_dropped.  A line goes from
-    every document if at least ``least`` documents hold its key; lines without
-    any character but white space stay.  A null text is one empty line.
+    every document if at least ``least`` documents hold its key, or from all
+    places but the first with ``keep_first``; lines without any character but
+    white space stay.  A null text is one empty line.
     """
     text = F.coalesce("_doc.text", F.lit(""))
     keyed = docs.select(F.struct("*").alias("_doc")).select(
         "_doc", F.coalesce("_doc.doc_id", F.lit(0)).cast("long").alias("_id"),
         F.xxhash64(F.isnull("_doc.doc_id"), text).alias("_text"))
-    lost = lost_lines(keyed.select("_id", "_text", text.cast("binary").alias("_bytes")), least)
+    lost = lost_lines(keyed.select("_id", "_text", text.cast("binary").alias("_bytes")), least, keep_first)
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def kept(texts: pd.Series, bitmaps: pd.Series) -> pd.DataFrame:
@@ -139,7 +153,11 @@ def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.select("_doc.doc_id", "_kept.n_lines", "_kept.n_dropped", F.sha2("_kept.text", 256).alias("kept_sha256"))
 
 
-def cleaned_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with shared lines taken out of their texts and ``n_chars`` counted anew."""
+def cleaned_documents(docs: DataFrame, keep_first: bool = False) -> DataFrame:
+    """``docs`` with shared lines taken out of their texts and ``n_chars`` counted anew.
+
+    With ``keep_first`` the first document that holds a shared line keeps it,
+    so that no content is lost, however many copies of a text there are.
+    """
     new = {"text": F.col("_kept.text"), "n_chars": F.char_length("_kept.text").cast("long")}
-    return without_shared_lines(docs).select(*(new.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))
+    return without_shared_lines(docs, keep_first=keep_first).select(*(new.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))

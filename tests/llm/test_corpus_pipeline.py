@@ -12,18 +12,22 @@ def test_stages_hand_on_documents(spark, documents, tmp_path):
     rows = [(i, f"Shared line\n{new(rng.randint(20, 200))}", "ab"[i % 2]) for i in range(100)]
     rows += [(i, "LOUD!! JUNK!! " * rng.randint(5, 40), "a") for i in range(100, 160)]
     rows += [(200, copy, "a"), (201, copy + " end", "b"), (202, copy, "a"), (None, None, None)]
+    often = new(100)
+    rows += [(i, often, "b") for i in range(300, 320)]
     docs = documents(rows)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(not 100 <= i < 160)) for i in range(160)], "doc_id long, quality int").write.parquet(
         f"{tmp_path}/labels.parquet")
-    kept = {}
+    kept, shared = {}, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "stage")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         kept[name] = [r.doc_id for r in docs.collect()]
+        shared[name] = [r.doc_id for r in docs.filter("text like '%Shared%'").collect()]
+        assert docs.filter(docs.text == often).count() > 0
     assert {*range(100), 200, 201, 202} <= set(kept["quality classifier"]) and not set(range(100, 160)) & set(kept["quality classifier"])
     assert {*range(100), 200} <= set(kept["near-duplicate removal"]) and not {201, 202} & set(kept["near-duplicate removal"])
-    assert docs.filter("text like '%Shared%'").count() == 0
+    assert shared["line dedup"] == shared["near-duplicate removal"] == [0] and set(shared["source mixing"]) <= {0}
     packed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
     assert sorted(packed["doc_id"].dropna()) == sorted(i for i in kept["source mixing"] if i is not None)
     assert packed.groupby("sequence_id")["length"].sum().max() <= 4096

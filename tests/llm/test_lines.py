@@ -14,15 +14,20 @@ def key(line):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in line.strip(WHITE))
 
 
-def expected(rows, least):
+def expected(rows, least, keep_first=False):
     holders = defaultdict(set)
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add((doc_id, text or ""))
+    first = {}
+    for doc_id, text in sorted(rows, key=lambda r: r[0]) if keep_first else ():
+        for position, line in enumerate((text or "").split("\n")):
+            first.setdefault(key(line), (doc_id, position))
     out = []
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        kept = [x for x in lines if not key(x) or len(holders[key(x)]) < least]
+        kept = [x for i, x in enumerate(lines)
+                if not key(x) or len(holders[key(x)]) < least or first.get(key(x)) == (doc_id, i)]
         out.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
     return sorted(out, key=str)
 
@@ -39,6 +44,19 @@ def test_shared_lines_go_everywhere(spark, documents):
             assert sorted((tuple(r) for r in got.collect()), key=str) == expected(rows, least)
 
 
+def test_first_places_of_shared_lines_stay(spark, documents):
+    rng = random.Random(5)
+    rows = [(i, "\n".join(rng.choices(["", "Menu", " menu", *(f"line {j}" for j in range(30))], k=rng.randint(1, 9))))
+            for i in range(120)]
+    rows += [(i, "a text\nof which there are\nmany copies") for i in range(200, 260)] + [rows[0], rows[5]]
+    rng.shuffle(rows)
+    for batch in ("7", "10000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        got = without_shared_lines(documents(rows), keep_first=True).select(
+            "_doc.doc_id", "_kept.n_lines", "_kept.n_dropped", "_kept.text").collect()
+        assert sorted((tuple(r) for r in got), key=str) == expected(rows, 10, keep_first=True)
+
+
 def test_cleaned_documents_keep_their_columns(spark, documents):
     docs = documents([(i, f"Shared\nown {i}") for i in range(12)]).withColumn("_text", F.lit("kept")).withColumn("n_lines", F.lit(1))
     cleaned = cleaned_documents(docs)

@@ -74,9 +74,10 @@ def source_budgets(keyed: DataFrame) -> DataFrame:
     its own words, and the sums of earlier tasks are added to them.
     """
     targets = source_targets(keyed.groupBy("_source").agg(F.sum("_size").alias("_total")))
-    epochs = F.when(F.col("_total") > 0, F.floor(F.col("_target") / F.col("_total"))).otherwise(0)
-    targets = targets.withColumn("_epochs", epochs).withColumn(
-        "_rest", F.round(F.col("_target") - F.col("_epochs") * F.col("_total")).cast("long"))
+    # Rounded first: a target just below a whole number of epochs is that number, with no rest.
+    words = F.round("_target").cast("long")
+    epochs = F.when(F.col("_total") > 0, F.floor(words / F.col("_total"))).otherwise(0)
+    targets = targets.withColumn("_epochs", epochs).withColumn("_rest", words - F.col("_epochs") * F.col("_total"))
     # Repeated rows share a key and are taken alike.
     keys = keyed.groupBy("_source", "_key").agg(F.sum("_size").alias("_size"), F.count(F.lit(1)).alias("_alike"))
     tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))

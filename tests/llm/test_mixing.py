@@ -51,6 +51,14 @@ def test_every_source_meets_its_target(spark, documents, tmp_path):
     assert sorted(map(str, again.collect())) == sorted(map(str, mix.collect()))
 
 
+def test_a_target_just_below_a_whole_source_takes_it_whole(spark, documents, tmp_path):
+    rows = [(i, "word " * (9 if i == 29 else 10), "abc"[i // 10]) for i in range(30)]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    taken = source_mix(spark, str(tmp_path)).filter("doc_id between 10 and 19").agg(F.sum("taken"), F.max("target")).first()
+    assert taken[0] == 100 and 99.5 < taken[1] < 100
+    assert mixed_documents(documents(rows)).filter("source = 'b'").count() == 10
+
+
 def test_better_documents_are_taken_first(spark, documents):
     clean, shouted = "plain words in a row " * 10, "LOUD!! ***WORDS*** IN!! A!! ROW!! " * 10
     keys = _keyed(documents([(i, clean if i % 2 else shouted) for i in range(600)])).select("_doc.doc_id", "_key").collect()

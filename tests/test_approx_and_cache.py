@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import cache
 from marquee.queries import content, recommend, streams
+from tests.conftest import sf_dir
 
 
 def test_approx_neighbours_are_exact_scores_with_good_recall(spark, mid_dir):
@@ -27,6 +28,13 @@ def test_approx_neighbours_are_exact_scores_with_good_recall(spark, mid_dir):
     assert found >= 0.5, found
 
 
+def test_approx_neighbours_are_nearly_all_of_the_exact_ones_in_a_larger_catalog(spark):
+    tables = sf_dir("sf0.1")
+    found = recommend.approx_similar_movies(spark, tables).select("movie_id", "similar_movie_id")
+    exact = content.content_similarity(spark, tables).filter("rank <= 10").select("movie_id", "similar_movie_id")
+    assert exact.join(found, ["movie_id", "similar_movie_id"]).count() >= 0.9 * exact.count() > 0
+
+
 def test_cache_refresh_keeps_only_fresh_lists_of_the_same_profile(spark):
     now = datetime(2026, 5, 1)
     ago = lambda seconds: now - timedelta(seconds=seconds)

@@ -1,8 +1,8 @@
 """Secrets in texts, and whether the corpus shows them to be somebody's own.
 
 Patterns give candidates with their places.  The values are then counted over
-the whole corpus: one that many owners show is a copied example, one that
-stays with an owner looks like a live credential.  Shapes of well-known
+the whole corpus: one that many owners or many documents show is a copied
+example, one that stays in a few places looks like a live credential.  Shapes of well-known
 services' tokens are reported only in the second case.
 """
 
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from marquee.llm.joins import spread_join
 from marquee.llm.storage import stored, table
 
-MOST_OWNERS = 2  # that a live credential may be seen with
+# Owners and documents that a live credential may be seen with.
+MOST_OWNERS = 2
+MOST_DOCUMENTS = 10
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 LEAST_ASSIGNED = 8
@@ -73,12 +75,13 @@ def ownership(candidates: DataFrame) -> DataFrame:
     return held.groupBy("_value").agg(F.count(F.lit(1)).alias("_owners"), F.sum("_documents").alias("_documents"))
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST_OWNERS) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST_OWNERS,
+                 most_documents: int = MOST_DOCUMENTS) -> DataFrame:
     """Each document (``_doc``, a struct of its columns) with its spans: ``_base``, ``_added`` and ``_live``.
 
     ``_base`` holds the spans of the basic kinds, ``_added`` those of service
-    tokens that at most ``most_owners`` owners show, ``_live`` those of either
-    that as few owners show.  A null text has none; a missing owner counts as
+    tokens that at most ``most_owners`` owners show in at most
+    ``most_documents`` documents, ``_live`` those of either that are as rare.  A null text has none; a missing owner counts as
     one owner.
     """
     text = F.coalesce("_doc.text", F.lit(""))
@@ -91,7 +94,8 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST
     spans = found.select("_row", F.coalesce(F.col("_doc")[owner].cast("string"), F.lit("")).alias("_owner"),
                          F.explode("_spans").alias("_span")).withColumn("_value", F.sha2("_span.value", 256))
     seen = ownership(spans.select("_value", "_owner", "_row"))
-    rare = spread_join(spans, seen.filter(F.col("_owners") <= most_owners), ["_value"], ["_row", "_span"])
+    few = (F.col("_owners") <= most_owners) & (F.col("_documents") <= most_documents)
+    rare = spread_join(spans, seen.filter(few), ["_value"], ["_row", "_span"])
     live = rare.groupBy("_row").agg(F.array_sort(F.collect_list("_span")).alias("_live"))
     marked = found.join(live, "_row", "left").withColumn("_live", F.coalesce("_live", none))
     base = F.filter("_spans", lambda s: s["kind"] < BASE)

@@ -51,3 +51,13 @@ def test_widely_shown_values_are_examples(spark, documents, tmp_path):
     assert report[20]["spans"] == report[20]["live_spans"] == "service:8:52"
     assert report[21]["spans"] == "service:0:44"
     assert report[22]["spans"] == report[22]["live_spans"] == "assign:0:23"
+
+
+def test_values_in_many_documents_of_one_owner_are_examples(spark, documents, tmp_path):
+    example, own = "ghp_" + "Ex4mple0" * 5, "ghp_" + "0wnKey12" * 5
+    rows = [(i, f"step {i} password=changeme{'' if i % 2 else '!'} and {example}", "manual") for i in range(40)]
+    rows += [(i, f"ci uses {own}", "manual") for i in range(50, 53)]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = {r["doc_id"]: r for r in secret_report(spark, str(tmp_path)).collect()}
+    assert all(report[i]["live_spans"] == "" and report[i]["n_assign"] == 1 and "service" not in report[i]["spans"] for i in range(40))
+    assert all(report[i]["live_spans"] == "service:8:52" for i in range(50, 53))

@@ -16,17 +16,23 @@ from marquee.sources.ratings import clean_ratings, rejected_ratings
 
 # Quotes are doubled within quoted text, so backslashes are ordinary, and blanks stay.
 CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Text may hold line breaks.  Nothing at all is null, a pair of quotes is an empty text.
-_READ_CSV = CSV_OPTIONS | {"multiLine": True, "nullValue": "\0", "emptyValue": ""}
+# Nothing at all is null, a pair of quotes is an empty text.
+_READ_CSV = CSV_OPTIONS | {"nullValue": "\0", "emptyValue": ""}
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Files at ``path`` in a ``format`` ('csv' or 'json', one object per line); ``columns`` maps our names to theirs."""
+    """Files at ``path`` in a ``format`` ('csv' or 'json', one object per line); ``columns`` maps our names to theirs.
+
+    ``multiline`` says whether values in CSV files may hold line breaks; such
+    a file is read by a single task.  By default they may in tables with text,
+    such as catalogs, and not in ratings.
+    """
 
     path: str
     format: str
     columns: dict[str, str]
+    multiline: bool | None = None
 
 
 def read_delivery(spark: SparkSession, delivery: Delivery, schema: T.StructType) -> DataFrame:
@@ -34,7 +40,9 @@ def read_delivery(spark: SparkSession, delivery: Delivery, schema: T.StructType)
 
     Other columns are ignored.  Raises ValueError if a mapped one is missing.
     """
-    options = _READ_CSV if delivery.format == "csv" else {"primitivesAsString": True}
+    has_text = any(isinstance(f.dataType, T.StringType) for f in schema)
+    multiline = has_text if delivery.multiline is None else delivery.multiline
+    options = _READ_CSV | {"multiLine": multiline} if delivery.format == "csv" else {"primitivesAsString": True}
     raw = spark.read.format(delivery.format).options(**options).load(delivery.path)
     missing = [theirs for theirs in delivery.columns.values() if theirs not in raw.columns]
     if missing:

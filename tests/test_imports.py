@@ -33,3 +33,18 @@ def test_a_mapping_to_a_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "r.csv").write_text("a,b\n1,2\n")
     with pytest.raises(ValueError, match="stars"):
         read_delivery(spark, Delivery(f"{tmp_path}/r.csv", "csv", {"user_id": "a", "rating": "stars"}), TABLES["ratings"])
+
+
+def test_large_ratings_files_are_split(spark, tmp_path):
+    (tmp_path / "r.csv").write_text("u,m,note\n" + "".join(f"{i},{i % 7},x\n" for i in range(20_000)))
+    (tmp_path / "notes.csv").write_text('u,m,note\n1,2,"two\nlines"\n3,4,x\n')
+    columns = {"user_id": "u", "movie_id": "m"}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_delivery(spark, Delivery(f"{tmp_path}/r.csv", "csv", columns), TABLES["ratings"])
+        assert rows.rdd.getNumPartitions() > 5
+        assert rows.filter("unreadable is null").distinct().count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    notes = read_delivery(spark, Delivery(f"{tmp_path}/notes.csv", "csv", columns, multiline=True), TABLES["ratings"])
+    assert sorted((r.user_id, r.movie_id) for r in notes.collect()) == [(1, 2), (3, 4)]

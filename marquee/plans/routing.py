@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import strip_ws
+from marquee.operators.ranking import top_k
 from marquee.sources.ratings import rating_counts
 
 # Below LOW stored ratings a user gets popularity lists, from HIGH on the
@@ -77,14 +78,15 @@ def routing_audit(served: DataFrame, ratings: DataFrame) -> DataFrame:
     """Served lists by the strategy that the user's ratings called for at that moment and the one that served.
 
     ``served`` has request_id, user_id, strategy and shown_at, one row per
-    list.  Only ratings given before a list count, each movie once.  Times are
-    compared in one sorted pass per user, so lists and ratings are never paired.
+    list.  Only ratings given before a list count, each movie once.  A user's
+    strategy changes with the LOW-th and the HIGH-th movie, so the times of
+    these two are all that the lists are compared with.
     """
     first = ratings.groupBy("user_id", "movie_id").agg(F.min("rated_at").alias("at"))
-    events = served.select("user_id", F.col("shown_at").alias("at"), "strategy", F.lit(0).alias("rated")).unionByName(
-        first.select("user_id", "at", F.lit(None).cast("string").alias("strategy"), F.lit(1).alias("rated")))
-    # A list comes before ratings of the same instant, which don't count for it.
-    so_far = Window.partitionBy("user_id").orderBy("at", "rated").rowsBetween(Window.unboundedPreceding, 0)
-    counted = events.withColumn("rating_count", F.sum("rated").over(so_far)).filter("rated = 0")
-    return counted.groupBy(strategy_for(F.col("rating_count")).alias("expected_strategy"), "strategy").agg(
+    time_of = lambda n: F.min(F.when(F.col("nth") == n, F.col("at")))
+    reached = top_k(first, HIGH, ["user_id"], [F.col("at"), F.col("movie_id")], "nth").groupBy("user_id").agg(
+        time_of(LOW).alias("low_at"), time_of(HIGH).alias("high_at"))
+    # Ratings of the same instant as a list don't count for it.
+    at_least = F.when(F.col("high_at") < F.col("shown_at"), HIGH).when(F.col("low_at") < F.col("shown_at"), LOW).otherwise(0)
+    return served.join(reached, "user_id", "left").groupBy(strategy_for(at_least).alias("expected_strategy"), "strategy").agg(
         F.count(F.lit(1)).alias("lists"), F.countDistinct("user_id").alias("users"))

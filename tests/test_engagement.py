@@ -1,7 +1,9 @@
 import json
+from datetime import datetime
 
 import pytest
 
+from marquee.plans import routing
 from marquee.queries import engagement as q
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -67,3 +69,15 @@ def test_feedback_events_keep_null_rating(spark, odd_dir):
     assert all("rating" in e and e["event_type"] == "feedback" for e in events)
     assert any(e["rating"] is None for e in events)
     assert all(e["rating"] is None or 1 <= e["rating"] <= 5 for e in events)
+
+
+def test_routing_audit_sorts_only_the_ratings_that_matter(spark):
+    at = lambda minute: datetime(2026, 1, 1, 0, minute)
+    ratings = spark.createDataFrame([(1, m, at(m)) for m in range(1, 13)] + [(1, 1, at(50))], "user_id long, movie_id long, rated_at timestamp")
+    served = spark.createDataFrame([(i, 1, "hybrid", at(i)) for i in range(20)] + [(99, 2, "hybrid", at(5))],
+                                   "request_id long, user_id long, strategy string, shown_at timestamp")
+    audit = routing.routing_audit(served, ratings)
+    assert {r.expected_strategy: (r.lists, r.users) for r in audit.collect()} == {
+        "popularity": (5, 2), "hybrid": (7, 1), "collaborative_primary": (9, 1)}
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == plan.count("WindowGroupLimit [") == 1

@@ -1,7 +1,7 @@
 """Licence passages in texts, by the Dice coefficient over word bigrams.
 
-Lines, paragraphs and whole texts are compared with the passages of known
-licences.  Two bounds spare most comparisons without losing a match: a
+Lines, paragraphs, whole texts and runs of words within them are compared with
+the passages of known licences.  Two bounds spare most comparisons without losing a match: a
 passage can only be similar to texts of about its own number of bigrams, and a
 text that is similar to any passage holds one of a few words that the
 passages' bigrams can't do without.
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.license_texts import PASSAGES
-from marquee.llm.storage import table
+from marquee.llm.storage import stored, table
 
 LEAST_SIMILARITY = 0.8
+PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
 # Words that most English texts hold.
 COMMON = frozenset("a an and any are as at be but by for from if in is it may not of on or that the this to under was with "
                    "without you".split())
@@ -56,19 +57,49 @@ def needed_words(passages: list[set[str]], least: float) -> list[str]:
         chosen.add(max(uncovered, key=lambda w: (w not in COMMON, min(len(w), 7), uncovered[w], w)))
 
 
-def word_bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, in lower case and without marks."""
+def word_pairs(text: Column) -> Column:
+    """The pairs of neighbouring words in their order, in lower case and without marks."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+    # Within a lambda the words of a text are split once, not for every mention.
+    pairs = F.transform(F.array(words), lambda w: F.zip_with(
+        F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))
+    return F.get(pairs, F.lit(0))
+
+
+def dice(bigrams: Column, known: Column) -> Column:
+    return 2 * F.size(F.array_intersect(bigrams, known)) / (F.size(bigrams) + F.size(known))
+
+
+def similar_runs(texts: DataFrame, known: list[tuple[str, set[str]]], least: float) -> DataFrame:
+    """The similarities of runs of words to passages that are as long.
+
+    ``texts`` has ``_row``, ``doc_id`` and ``_text``.  Runs start with a bigram
+    of the passage.  Only texts that hold enough of a passage's bigrams, in
+    whatever places, are searched for it.
+    """
+    passages = texts.sparkSession.createDataFrame(
+        [(i, name, sorted(bigrams), similar_sizes(len(bigrams), least)[0]) for i, (name, bigrams) in enumerate(known)],
+        "_passage int, license string, _known array<string>, _fewest int")
+    every = F.array(*map(F.lit, sorted(set().union(*(bigrams for _, bigrams in known)))))
+    held = (texts.filter(F.regexp_count("_text", F.lit(r"[\p{L}\p{N}]++")) > 1)
+            .select("_row", "doc_id", word_pairs(F.col("_text")).alias("_pairs"))
+            .withColumn("_held", F.array_intersect("_pairs", every))
+            .join(F.broadcast(passages), F.size(F.array_intersect("_held", "_known")) >= F.col("_fewest")))
+    starts = F.filter(F.sequence(F.lit(1), F.size("_pairs")), lambda i: F.array_contains("_known", F.get("_pairs", i - 1)))
+    runs = F.explode(F.transform(starts, lambda i: F.slice("_pairs", i, F.size("_known"))))
+    return (held.select("_row", "doc_id", "license", "_passage", "_known", runs.alias("_run"))
+            .select("_row", "doc_id", "license", "_passage", dice(F.array_distinct("_run"), F.col("_known")).alias("similarity"))
+            .filter(F.col("similarity") >= least))
 
 
 def find_licenses(docs: DataFrame, passages: dict[str, list[str]] = PASSAGES, least: float = LEAST_SIMILARITY) -> DataFrame:
     """The licences that each document (``_doc``, a struct of its columns) shows.
 
     One row for each document and licence, with the highest similarity of any
-    of its passages and how many of the document's parts are similar to one.
-    Documents without a licence, and null texts, have no row; repeated
+    of its passages and how many of the document's parts are similar to one:
+    lines, paragraphs and the whole text, or else passages that stand within
+    them.  Lines without letters and digits, such as empty lines of a comment,
+    part paragraphs.  Documents without a licence, and null texts, have no row; repeated
     documents have rows of their own.
     """
     known = [(name, passage_bigrams(text)) for name, texts in passages.items() for text in texts]
@@ -77,17 +108,20 @@ def find_licenses(docs: DataFrame, passages: dict[str, list[str]] = PASSAGES, le
         "_size int, license string, _known array<string>")
     text = F.col("_doc.text")
     holds = F.lower(text).rlike(f"(?<![a-z0-9])(?:{'|'.join(needed_words([b for _, b in known], least))})")
-    parts = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.array(text)))
-    found = (docs.select(F.struct("*").alias("_doc")).filter(holds)
-             .withColumn("_row", F.monotonically_increasing_id())
-             .select("_row", F.col("_doc.doc_id").alias("doc_id"), F.explode(parts).alias("_part"))
+    parts = F.array_distinct(F.concat(F.split("_text", "\n"), F.split("_text", PARAGRAPH_END), F.array("_text")))
+    texts = stored(docs.select(F.struct("*").alias("_doc")).filter(holds).select(
+        F.monotonically_increasing_id().alias("_row"), F.col("_doc.doc_id").alias("doc_id"), text.alias("_text")), "license-texts")
+    found = (texts.select("_row", "doc_id", F.explode(parts).alias("_part"))
              .filter(F.regexp_count("_part", F.lit(r"[\p{L}\p{N}]++")) > 1)
-             .withColumn("_bigrams", word_bigrams(F.col("_part"))).withColumn("_size", F.size("_bigrams"))
+             .withColumn("_bigrams", F.array_distinct(word_pairs(F.col("_part")))).withColumn("_size", F.size("_bigrams"))
              .join(F.broadcast(sized), "_size"))  # as many rows as the passages allow sizes, whatever the texts
-    dice = 2 * F.size(F.array_intersect("_bigrams", "_known")) / (F.size("_bigrams") + F.size("_known"))
-    return (found.withColumn("similarity", dice).filter(F.col("similarity") >= least)
-            .groupBy("_row", "doc_id", "license")
-            .agg(F.max("similarity").alias("similarity"), F.countDistinct("_part").alias("n_parts")).drop("_row"))
+    similar = found.withColumn("similarity", dice(F.col("_bigrams"), F.col("_known"))).filter(F.col("similarity") >= least)
+    runs = similar_runs(texts, known, least)
+    both = similar.select("_row", "doc_id", "license", "similarity", F.xxhash64("_part").alias("_part")).unionByName(
+        runs, allowMissingColumns=True)
+    n_parts = F.coalesce(F.nullif(F.size(F.collect_set("_part")), F.lit(0)), F.size(F.collect_set("_passage"))).cast("long")
+    return (both.groupBy("_row", "doc_id", "license")
+            .agg(F.max("similarity").alias("similarity"), n_parts.alias("n_parts")).drop("_row"))
 
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:

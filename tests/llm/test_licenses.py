@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 from marquee.llm.license_texts import PASSAGES
 from marquee.llm.licenses import find_licenses, needed_words, passage_bigrams
@@ -11,9 +12,17 @@ def dice(a, b):
     return 2 * len(a & b) / (len(a) + len(b)) if a and b else 0.0
 
 
+def best_run(text, passage):
+    """The highest similarity of words in a row, as many as the passage has bigrams and one."""
+    words, known = re.findall(r"[^\W_]+", text.lower()), passage_bigrams(passage)
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    return max((dice(set(pairs[i:i + len(known)]), known) for i, pair in enumerate(pairs) if pair in known), default=0.0)
+
+
 def by_all_passages(text):
-    parts = {*text.split("\n"), *re.split(r"\n\s*\n", text), text}
-    best = {n: max(dice(passage_bigrams(p), passage_bigrams(t)) for p in parts for t in ts) for n, ts in PASSAGES.items()}
+    parts = {*text.split("\n"), *re.split(r"\n(?:[^\w]|_)*\n", text), text}
+    best = {n: max(max(best_run(text, t), *(dice(passage_bigrams(p), passage_bigrams(t)) for p in parts)) for t in ts)
+            for n, ts in PASSAGES.items()}
     return {n: s for n, s in best.items() if s >= 0.8}
 
 
@@ -36,6 +45,20 @@ def test_same_licences_as_by_all_passages(spark, documents):
     assert find_licenses(documents([])).count() == 0
 
 
+def test_passages_are_found_wherever_they_stand(spark, documents):
+    wrap = lambda text, mark: "\n".join(f"{mark} {line}" for line in textwrap.wrap(text, 60))
+    header = lambda name, mark: f"\n{mark}\n".join([f"{mark} Copyright 2020 Someone", *(wrap(t, mark) for t in PASSAGES[name][-2:])])
+    texts = {
+        "MIT": [header("MIT", "#") + "\nimport os", " ".join(["MIT License Copyright 2020 Someone", *PASSAGES["MIT"][3:], "THE SOFTWARE IS PROVIDED"]),
+                "The tools in this folder were released under the MIT License in the year 2015 by their authors"],
+        "BSD": [header("BSD", "//") + "\nint main() {}"],
+        "GPL": [header("GPL", " *") + "\n */"],
+    }
+    rows = [(name, text) for name, group in texts.items() for text in group]
+    got = {(r["doc_id"], r["license"]): r["n_parts"] for r in find_licenses(documents(enumerate(t for _, t in rows))).collect()}
+    assert set(got) == {(i, name) for i, (name, _) in enumerate(rows)} and min(got.values()) > 0
+
+
 def test_no_similar_text_does_without_the_needed_words():
     passages = [passage_bigrams(t) for ts in PASSAGES.values() for t in ts]
     words = set(needed_words(passages, 0.8))

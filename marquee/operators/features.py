@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import minmax_scaled, tokens
 from marquee.operators.popularity import quality_score
-from marquee.operators.ranking import global_top_k
+from marquee.operators.ranking import global_top_k, top_k
 
 VOCABULARY_SIZE = 2000
 GENRE_WEIGHT = 2.0
 
 
-def term_counts(catalog: DataFrame) -> DataFrame:
-    """(movie_id, term, tf): occurrences of each token in each overview."""
+def term_counts(catalog: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
+    """(movie_id, term, tf): occurrences of each token in each overview, ``stop_words`` (in any case) left out."""
+    stopped = [F.lower(F.lit(w)) for w in stop_words]
     return (catalog.select("movie_id", F.explode(tokens("overview")).alias("term"))
+            .filter(~F.array_contains(F.array(*stopped), F.col("term")) if stopped else F.lit(True))
             .groupBy("movie_id", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
@@ -31,12 +35,16 @@ def vocabulary(tf: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
         "term", "df")
 
 
-def tfidf_features(catalog: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def tfidf_features(catalog: DataFrame, size: int = VOCABULARY_SIZE, stop_words: Collection[str] = ()) -> DataFrame:
     """(movie_id, term, weight): tf * (ln((1 + N) / (1 + df)) + 1), L2-normalised
-    per movie over vocabulary terms; N is the number of catalog movies."""
+    per movie over vocabulary terms; N is the number of catalog movies.
+
+    ``stop_words`` go before anything is counted, so other terms take their
+    places in the vocabulary.
+    """
     n_docs = catalog.agg(F.count(F.lit(1)).alias("n_docs"))
     # Feeds the vocabulary, the weights and the norms: tokenised once.
-    tf = term_counts(catalog).persist()
+    tf = term_counts(catalog, stop_words).persist()
     vocab = vocabulary(tf, size).crossJoin(F.broadcast(n_docs)).select(
         "term", (F.log((1.0 + F.col("n_docs")) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
     raw = tf.join(F.broadcast(vocab), "term").select(
@@ -46,6 +54,12 @@ def tfidf_features(catalog: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame
         "movie_id", "term", (F.col("w") / F.col("norm")).alias("weight"))
 
 
+def keywords(weights: DataFrame, k: int = 10) -> DataFrame:
+    """Each movie's ``k`` terms of the highest weight: movie_id, rank, term, weight; ties at 10 places by term."""
+    return top_k(weights, k, ["movie_id"], [F.bround("weight", 10).desc(), F.col("term").asc()]).select(
+        "movie_id", "rank", "term", "weight")
+
+
 def genre_features(catalog: DataFrame, weight: float = GENRE_WEIGHT) -> DataFrame:
     """(movie_id, genre, weight): one row per distinct genre of each movie."""
     return catalog.select("movie_id", F.explode(F.array_distinct("genres")).alias("genre"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import strip_ws
 from marquee.operators.ranking import top_k
+from marquee.operators.titles import containing_titles
 from marquee.sources.ratings import rating_counts
 
 # Below LOW stored ratings a user gets popularity lists, from HIGH on the
@@ -74,6 +75,21 @@ def resolve_liked_titles(valid: DataFrame, titles: DataFrame) -> DataFrame:
         "request_id", (F.col("pos") + 1).cast("int").alias("position"), "liked_title", "movie_id")
 
 
+def resolve_partial_titles(valid: DataFrame, catalog: DataFrame, titles: DataFrame) -> DataFrame:
+    """Like :func:`resolve_liked_titles`, and titles given in part or in another case as well.
+
+    ``partial`` is true where no catalog title equals the liked one; it is then
+    the movie of the shortest title that contains it.
+    """
+    exact = resolve_liked_titles(valid, titles).withColumn("partial", F.lit(False))
+    liked = valid.select("request_id", F.posexplode("liked_movies").alias("pos", "liked_title"))
+    missed = liked.withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos").join(
+        exact.select("request_id", "position"), ["request_id", "position"], "left_anti")
+    found = containing_titles(missed.select(F.col("liked_title").alias("text")).distinct(), catalog)
+    return exact.unionByName(missed.join(found, F.col("liked_title") == F.col("text")).select(
+        "request_id", "position", "liked_title", "movie_id", F.lit(True).alias("partial")))
+
+
 def routing_audit(served: DataFrame, ratings: DataFrame) -> DataFrame:
     """Served lists by the strategy that the user's ratings called for at that moment and the one that served.
 

@@ -32,6 +32,18 @@ TFIDF_FEATURES_SQL = FEATURES_SQL + " SELECT movie_id, term, weight FROM tfidf"
 GENRE_FEATURES_SQL = FEATURES_SQL + " SELECT movie_id, genre, weight FROM gf"
 ITEM_FEATURES_SQL = FEATURES_SQL + " SELECT movie_id, feature, weight FROM itf"
 
+# The most frequent function words of the overviews' languages.
+STOP_WORDS = ("an", "es", "fi", "ib", "ma", "mi", "ul")
+
+MOVIE_KEYWORDS_SQL = "WITH" + CURRENT_CATALOG_SQL + rf""",
+tok AS (SELECT movie_id, unnest(regexp_extract_all(lower(overview), '[\p{{L}}\p{{Nd}}]{{2,}}')) AS term FROM catalog WHERE overview IS NOT NULL),
+tf AS (SELECT movie_id, term, count(*) AS tf FROM tok WHERE term NOT IN {STOP_WORDS} GROUP BY ALL),
+vocab AS (SELECT term, count(*) AS df FROM tf GROUP BY term ORDER BY sum(tf) DESC, term LIMIT 2000),
+raw AS (SELECT movie_id, term, tf * (ln((1 + (SELECT count(*) FROM catalog)) / (1 + df)) + 1) AS w FROM tf JOIN vocab USING (term)),
+tfidf AS (SELECT movie_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY movie_id)) AS weight FROM raw)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(weight, 10) DESC, term) AS INTEGER) AS rank, term, weight
+FROM tfidf QUALIFY rank <= 10"""
+
 CONTENT_PAIRS_SQL = FEATURES_SQL + r""",
 nrm AS (SELECT movie_id, sqrt(sum(weight * weight)) AS norm FROM itf GROUP BY movie_id),
 dots AS (SELECT a.movie_id AS m1, b.movie_id AS m2, sum(a.weight * b.weight) AS dot
@@ -67,6 +79,11 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.tfidf_features(load_catalog(spark, data_dir))
 
 
+def movie_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's ten most telling overview words, as tags and to explain recommendations."""
+    return features.keywords(features.tfidf_features(load_catalog(spark, data_dir), stop_words=STOP_WORDS))
+
+
 def genre_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.genre_features(load_catalog(spark, data_dir))
 

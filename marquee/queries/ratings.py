@@ -82,6 +82,15 @@ liked AS (SELECT request_id, unnest(liked_movies) AS liked_title,
 SELECT request_id, CAST(position AS INTEGER) AS position, liked_title, movie_id
 FROM liked JOIN titles ON trim(liked_title) = titles.title"""
 
+RESOLVE_PARTIAL_TITLES_SQL = RESOLVE_LIKED_TITLES_SQL.replace("SELECT request_id, CAST(position", ", exact AS (SELECT request_id, CAST(position") + r"""),
+missed AS (SELECT * FROM liked WHERE trim(liked_title) <> ''
+           AND NOT EXISTS (SELECT 1 FROM exact e WHERE e.request_id = liked.request_id AND e.position = liked.position)),
+found AS (SELECT t.liked_title, c.movie_id FROM (SELECT DISTINCT liked_title FROM missed) t
+          JOIN catalog c ON contains(lower(trim(c.title)), lower(trim(t.liked_title)))
+          QUALIFY row_number() OVER (PARTITION BY t.liked_title ORDER BY length(trim(c.title)), c.movie_id) = 1)
+SELECT *, false AS partial FROM exact
+UNION ALL SELECT request_id, CAST(position AS INTEGER), liked_title, movie_id, true FROM missed JOIN found USING (liked_title)"""
+
 RATING_DISTRIBUTION_BY_GENRE_SQL = "WITH" + CURRENT_CATALOG_SQL + "," + CLEAN_RATINGS_SQL + r""",
 g AS (SELECT DISTINCT movie_id, unnest(genres) AS genre FROM catalog)
 SELECT genre, count(*) AS ratings, count(DISTINCT user_id) AS users, avg(rating) AS avg_rating,
@@ -143,6 +152,12 @@ def resolve_liked_titles(spark: SparkSession, data_dir: str) -> DataFrame:
                                         cat.title_index(load_catalog(spark, data_dir)))
 
 
+def resolve_partial_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog movies that users mean by their liked titles, also by those typed in part or in another case."""
+    catalog = load_catalog(spark, data_dir)
+    return routing.resolve_partial_titles(load_valid_requests(spark, data_dir), catalog, cat.title_index(catalog))
+
+
 def rating_distribution_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each genre is rated: ratings, distinct raters, mean and share of 4 or more."""
     genres = load_catalog(spark, data_dir).select(

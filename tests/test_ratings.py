@@ -13,6 +13,7 @@ CASES = [
     (q.route_users, q.ROUTE_USERS_SQL),
     (q.request_route_mix, q.REQUEST_ROUTE_MIX_SQL),
     (q.resolve_liked_titles, q.RESOLVE_LIKED_TITLES_SQL),
+    (q.resolve_partial_titles, q.RESOLVE_PARTIAL_TITLES_SQL),
     (q.rating_distribution_by_genre, q.RATING_DISTRIBUTION_BY_GENRE_SQL),
 ]
 

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.operators.collaborative import MIN_USER_RATINGS, active_raters
 from marquee.operators.ranking import dense_index
@@ -21,6 +22,8 @@ MOST_BLOCKS = 12
 # Residual, relative to the largest squared singular value, at which a factor counts as found.
 TOLERANCE = 1e-5
 MOST_PASSES = 200
+# Columns of V sent to the tasks at once: 80 MB with 50 factors.
+SLAB_COLUMNS = 200_000
 # Users scored together in one matrix product inside a scoring task.
 _SCORE_ROWS = 256
 MIN_RATING = 1.0
@@ -34,14 +37,12 @@ class SvdModel:
     ``columns``: movie_id, col (dense column index).  ``rows``: user_id,
     user_mean, cols array<int>, centered array<double> (the user's sparse row).
     ``singular_values``: factor, singular_value.  ``movie_factors``: movie_id,
-    factors array<double> (rows of V).  ``v`` is V on the driver (columns x k),
-    the matrix the scoring tasks receive as a broadcast.
+    factors array<double> (rows of V).
     """
     columns: DataFrame
     rows: DataFrame
     singular_values: DataFrame
     movie_factors: DataFrame
-    v: np.ndarray
     k: int
 
 
@@ -54,13 +55,17 @@ def centred_rows(clean: DataFrame, min_ratings: int = MIN_USER_RATINGS) -> tuple
     # Used three times below; kept for the duration of the job.
     kept = active_raters(clean, min_ratings).persist()
     columns = dense_index(kept, "movie_id", "col").persist()
-    means = kept.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    entries = kept.join(columns, "movie_id").join(means, "user_id").select(
+    return sparse_rows(kept, columns), columns
+
+
+def sparse_rows(ratings: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each user's ratings minus their mean as a sparse row over ``columns``."""
+    means = ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    entries = ratings.join(columns, "movie_id").join(means, "user_id").select(
         "user_id", "user_mean", "col", (F.col("rating") - F.col("user_mean")).alias("c"))
-    rows = entries.groupBy("user_id", "user_mean").agg(
+    return entries.groupBy("user_id", "user_mean").agg(
         F.sort_array(F.collect_list(F.struct("col", "c"))).alias("e")).select(
         "user_id", "user_mean", F.col("e.col").alias("cols"), F.col("e.c").alias("centered"))
-    return rows, columns
 
 
 def svd_factorize(clean: DataFrame, n_factors: int = N_FACTORS,
@@ -80,15 +85,14 @@ def svd_factorize(clean: DataFrame, n_factors: int = N_FACTORS,
     n_cols = columns.count()
     k = max(0, min(n_factors, n_rows - 1, n_cols - 1))
     if k == 0:
-        empty_v = np.zeros((n_cols, 0))
         return SvdModel(columns, rows, spark.createDataFrame([], "factor int, singular_value double"),
-                        spark.createDataFrame([], "movie_id bigint, factors array<double>"), empty_v, 0)
+                        spark.createDataFrame([], "movie_id bigint, factors array<double>"), 0)
     squares, v = leading_vectors(lambda block: gram_product(rows, block), n_cols, k)
     sv = spark.createDataFrame([(i + 1, float(x)) for i, x in enumerate(np.sqrt(np.clip(squares, 0.0, None)))],
                                "factor int, singular_value double")
     vdf = spark.createDataFrame(((i, row.tolist()) for i, row in enumerate(v)), "col int, factors array<double>")
     movie_factors = columns.join(vdf, "col").select("movie_id", "factors")
-    return SvdModel(columns, rows, sv, movie_factors, v, k)
+    return SvdModel(columns, rows, sv, movie_factors, k)
 
 
 def leading_vectors(product, size: int, k: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -153,126 +157,189 @@ def gram_product(rows: DataFrame, block: np.ndarray) -> np.ndarray:
     return out
 
 
-_REC = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("predicted_rating", T.DoubleType()),
-])
+@dataclass
+class Slab:
+    """Rows of V for a stretch of columns, small enough to be sent to every task."""
+    first: int
+    v: np.ndarray
+    movie_ids: np.ndarray
+    wanted: np.ndarray  # false for movies that may not be recommended
+
+    def own(self, cols: np.ndarray) -> np.ndarray:
+        """Which of a user's columns lie in this slab."""
+        return (cols >= self.first) & (cols < self.first + len(self.v))
+
+
+def slabs(model: SvdModel, candidates: DataFrame | None = None, size: int = SLAB_COLUMNS) -> list[Broadcast]:
+    """V in slabs of ``size`` columns, one after the other through the driver."""
+    rows = model.columns.join(model.movie_factors, "movie_id")
+    if candidates is None:
+        rows = rows.withColumn("wanted", F.lit(True))
+    else:
+        known = candidates.select("movie_id").distinct().withColumn("wanted", F.lit(True))
+        rows = rows.join(known, "movie_id", "left").fillna(False, "wanted")
+    rows = rows.select("col", "movie_id", "factors", "wanted").persist()
+    last = rows.agg(F.max("col")).first()[0]
+    shared = []
+    for first in range(0, (-1 if last is None else last) + 1, size):
+        part = rows.filter((F.col("col") >= first) & (F.col("col") < first + size)).orderBy("col").toPandas()
+        slab = Slab(first, np.stack(part["factors"]), part["movie_id"].to_numpy(), part["wanted"].to_numpy())
+        shared.append(rows.sparkSession.sparkContext.broadcast(slab))
+    rows.unpersist()
+    return shared
+
+
+def _projected(rows: DataFrame, parts: list[Broadcast], k: int) -> DataFrame:
+    """Sparse rows with ``factors``, their product with V (k doubles), summed slab by slab within each task."""
+    schema = "user_id long, user_mean double, cols array<int>, centered array<double>, factors array<double>"
+
+    def with_slab(part: Broadcast):
+        def add(batches):
+            slab = part.value
+            for pdf in batches:
+                out = []
+                for cols, vals, before in zip(pdf["cols"], pdf["centered"], pdf["factors"]):
+                    own = slab.own(cols)
+                    out.append(before + vals[own] @ slab.v[cols[own] - slab.first])
+                yield pdf.assign(factors=out)
+        return add
+
+    found = rows.select("user_id", "user_mean", "cols", "centered",
+                        F.array_repeat(F.lit(0.0), k).alias("factors"))
+    for part in parts:
+        found = found.mapInPandas(with_slab(part), schema)
+    return found
 
 
-def svd_recommendations(model: SvdModel, candidates: DataFrame, k: int = 10) -> DataFrame:
+def svd_recommendations(model: SvdModel, candidates: DataFrame, k: int = 10, places: int | None = None,
+                        slab_columns: int = SLAB_COLUMNS) -> DataFrame:
     """Top k unseen candidate movies per user by user mean + (R V V^T)[u, m], clipped to [1, 5].
 
     ``candidates`` (movie_id) restricts the columns that may be recommended,
-    e.g. to the current catalog.  Users are scored in Arrow batches; each
-    batch computes its rows of R V V^T against the broadcast V, masks seen
-    and non-candidate columns, and keeps only its top k per user, so the
-    users x movies matrix is never materialised.
-    """
-    spark = model.rows.sparkSession
-    allowed_cols = [r.col for r in model.columns.join(candidates.select("movie_id").distinct(),
-                                                       "movie_id", "left_semi").collect()]
-    n_cols = model.v.shape[0]
-    allowed = np.zeros(n_cols, dtype=bool)
-    allowed[np.array(allowed_cols, dtype=np.int64)] = True
-    movie_ids = np.zeros(n_cols, dtype=np.int64)
-    for r in model.columns.collect():
-        movie_ids[r.col] = r.movie_id
-    sc = spark.sparkContext
-    b_v = sc.broadcast(model.v)
-    b_allowed = sc.broadcast(allowed)
-    b_ids = sc.broadcast(movie_ids)
-
-    def score(batches):
-        v = b_v.value
-        ok = b_allowed.value
-        ids = b_ids.value
-        for pdf in batches:
-            for lo in range(0, len(pdf), _SCORE_ROWS):
-                part = pdf.iloc[lo:lo + _SCORE_ROWS]
-                seen = [np.asarray(c, dtype=np.int64) for c in part["cols"]]
-                p = np.stack([np.asarray(vals, dtype=np.float64) @ v[c]
-                              for c, vals in zip(seen, part["centered"])])
-                pred = np.clip(part["user_mean"].to_numpy()[:, None] + p @ v.T, MIN_RATING, MAX_RATING)
-                mask = np.broadcast_to(ok, pred.shape).copy()
-                for i, c in enumerate(seen):
-                    mask[i, c] = False
-                out = []
-                for i, uid in enumerate(part["user_id"].to_numpy()):
-                    idx = np.nonzero(mask[i])[0]
-                    if len(idx) == 0:
-                        continue
-                    pick = idx[np.lexsort((ids[idx], -pred[i, idx]))[:k]]
-                    out.append(pd.DataFrame({"user_id": uid,
-                                             "rank": np.arange(1, len(pick) + 1, dtype=np.int32),
-                                             "movie_id": ids[pick], "predicted_rating": pred[i, pick]}))
-                if out:
-                    yield pd.concat(out, ignore_index=True)
+    e.g. to the current catalog.  With ``places`` predictions are rounded
+    before they are ordered; ties go to the lower movie_id.
 
-    return model.rows.mapInPandas(score, _REC)
+    V comes to the tasks in slabs of a fixed number of columns.  A batch of
+    users passes all slabs in turn and keeps only each user's best k so far,
+    so neither the users x movies matrix nor the whole of V is ever held.
+    """
+    parts = slabs(model, candidates, slab_columns)
+    schema = ("user_id long, user_mean double, cols array<int>, factors array<double>, "
+              "movie_ids array<long>, predictions array<double>")
+
+    def with_slab(part: Broadcast):
+        def score(batches):
+            slab = part.value
+            for pdf in (whole.iloc[lo:lo + _SCORE_ROWS] for whole in batches for lo in range(0, len(whole), _SCORE_ROWS)):
+                scores = pdf["user_mean"].to_numpy()[:, None] + np.stack(pdf["factors"]) @ slab.v.T
+                scores = np.clip(scores, MIN_RATING, MAX_RATING)
+                ids, best = [], []
+                for row, cols, known, known_scores in zip(scores if places is None else np.round(scores, places),
+                                                          pdf["cols"], pdf["movie_ids"], pdf["predictions"]):
+                    unseen = slab.wanted.copy()
+                    unseen[cols[slab.own(cols)] - slab.first] = False
+                    movies = np.concatenate([known, slab.movie_ids[unseen]])
+                    values = np.concatenate([known_scores, row[unseen]])
+                    if len(values) > k:  # only the best and their ties need an order
+                        high = values >= np.partition(values, -k)[-k]
+                        movies, values = movies[high], values[high]
+                    order = np.lexsort((movies, -values))[:k]
+                    ids.append(movies[order])
+                    best.append(values[order])
+                yield pdf.assign(movie_ids=ids, predictions=best)
+        return score
+
+    found = _projected(model.rows, parts, model.k).select(
+        "user_id", "user_mean", "cols", "factors", F.array().cast("array<long>").alias("movie_ids"),
+        F.array().cast("array<double>").alias("predictions"))
+    for part in parts:
+        found = found.mapInPandas(with_slab(part), schema)
+    return found.select("user_id", F.posexplode(F.arrays_zip("movie_ids", "predictions")).alias("_at", "_best")).select(
+        "user_id", (F.col("_at") + 1).alias("rank"), F.col("_best.movie_ids").alias("movie_id"),
+        F.col("_best.predictions").alias("predicted_rating"))
 
 
 def save_svd(model: SvdModel, path: str) -> None:
     """Persist the factorization as model tables under ``path``."""
     model.singular_values.write.mode("errorifexists").parquet(f"{path}/singular_values")
     model.movie_factors.write.mode("errorifexists").parquet(f"{path}/movie_factors")
-    spark = model.rows.sparkSession
-    # User factors: R V, one row per user (k values each).
-    b_v = spark.sparkContext.broadcast(model.v)
-
-    def project(batches):
-        v = b_v.value
-        for pdf in batches:
-            facs = [np.asarray(vals, dtype=np.float64) @ v[np.asarray(cols, dtype=np.int64)]
-                    for cols, vals in zip(pdf["cols"], pdf["centered"])]
-            yield pd.DataFrame({"user_id": pdf["user_id"], "user_mean": pdf["user_mean"],
-                                "factors": [f.tolist() for f in facs]})
-
-    model.rows.mapInPandas(project, "user_id bigint, user_mean double, factors array<double>").write.mode(
+    _projected(model.rows, slabs(model), model.k).select("user_id", "user_mean", "factors").write.mode(
         "errorifexists").parquet(f"{path}/user_factors")
     model.columns.write.mode("errorifexists").parquet(f"{path}/columns")
 
 
+def load_svd(spark: SparkSession, path: str, ratings: DataFrame) -> SvdModel:
+    """A saved factorization for the users of ``ratings``, which may be others or newer than those it was fitted on."""
+    columns = spark.read.parquet(f"{path}/columns")
+    values = spark.read.parquet(f"{path}/singular_values")
+    return SvdModel(columns, sparse_rows(ratings, columns), values, spark.read.parquet(f"{path}/movie_factors"), values.count())
+
+
+def recommend_from_saved(spark: SparkSession, path: str, ratings: DataFrame, candidates: DataFrame, k: int = 10,
+                         min_ratings: int = MIN_USER_RATINGS) -> DataFrame:
+    """Top k per user by a saved factorization and the users' ratings of today.
+
+    A user's history are their ratings of movies that the model knows; with
+    fewer than ``min_ratings`` of them a user has no rows.
+    """
+    known = ratings.join(spark.read.parquet(f"{path}/columns"), "movie_id", "left_semi")
+    return svd_recommendations(load_svd(spark, path, active_raters(known, min_ratings)), candidates, k, places=6)
+
+
+@dataclass
+class AlsModel:
+    """ALS on the ratings minus each user's mean.
+
+    ``users`` (user_id, user, user_mean) and ``movies`` (movie_id, movie) number
+    the ids, as the solver takes 32-bit ones only.
+    """
+    solver: ALSModel
+    users: DataFrame
+    movies: DataFrame
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.users, "user_id").join(self.movies, "movie_id")
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Predictions clipped to [1, 5] for the (user_id, movie_id) rows whose user and movie the model knows."""
+        value = F.col("user_mean") + F.col("prediction")
+        return self.solver.transform(self.numbered(rows)).withColumn(
+            "prediction", F.least(F.greatest(value, F.lit(MIN_RATING)), F.lit(MAX_RATING))).drop("user", "movie", "user_mean")
+
+    def save(self, path: str) -> None:
+        """Write both sides' factors under the original ids."""
+        users = self.solver.userFactors.withColumnRenamed("id", "user").join(self.users, "user")
+        users.select("user_id", "user_mean", "features").write.mode("errorifexists").parquet(f"{path}/user_factors")
+        movies = self.solver.itemFactors.withColumnRenamed("id", "movie").join(self.movies, "movie")
+        movies.select("movie_id", "features").write.mode("errorifexists").parquet(f"{path}/movie_factors")
+
+
 def fit_als(train: DataFrame, rank: int = N_FACTORS, reg_params=(0.05, 0.2, 1.0, 5.0),
-            max_iter: int = 10, seed: int = 7):
+            max_iter: int = 10, seed: int = 7) -> AlsModel:
     """ALS on mean-centred ratings, regularisation chosen on a held-out slice of train.
 
-    Returns (model, user_means).  Predictions are user mean + ALS residual; a
-    strongly regularised fit shrinks to the user mean, so the chosen model
-    does at least as well as that baseline on the validation slice.
+    Predictions are user mean + ALS residual; a strongly regularised fit
+    shrinks to the user mean, so the chosen model does at least as well as
+    that baseline on the validation slice.
     """
-    from pyspark.ml.recommendation import ALS
-
-    means = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    centred = train.join(means, "user_id").withColumn("residual", F.col("rating") - F.col("user_mean"))
-    fit_part = centred.filter(F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(5)) != 0)
-    check = centred.filter(F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(5)) == 0)
+    users = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean")).join(dense_index(train, "user_id", "user"), "user_id")
+    model = AlsModel(None, users, dense_index(train, "movie_id", "movie"))
+    centred = model.numbered(train).withColumn("residual", F.col("rating") - F.col("user_mean")).persist()
+    slice_ = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(5))
+    fit_part, check = centred.filter(slice_ != 0), centred.filter(slice_ == 0)
 
     def als(reg):
-        return ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="movie_id",
+        return ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="movie",
                    ratingCol="residual", coldStartStrategy="drop", seed=seed)
 
     best, best_err = None, None
     for reg in reg_params:
-        model = als(reg).fit(fit_part)
-        pred = model.transform(check)
-        err = pred.agg(F.avg((F.col("prediction") - F.col("residual")) ** 2)).first()[0]
-        base = check.join(pred.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi").agg(
-            F.avg(F.col("residual") ** 2)).first()[0]
-        if err is None:
-            continue
-        if base is not None and err > base:
+        errors = als(reg).fit(fit_part).transform(check).agg(
+            F.avg((F.col("prediction") - F.col("residual")) ** 2).alias("own"), F.avg(F.col("residual") ** 2).alias("mean")).first()
+        if errors["own"] is None or errors["own"] > errors["mean"]:
             continue
-        if best_err is None or err < best_err:
-            best, best_err = reg, err
-    reg = best if best is not None else max(reg_params)
-    return als(reg).fit(centred), means
-
-
-def als_predict(model, means: DataFrame, rows: DataFrame) -> DataFrame:
-    """Predictions clipped to [1, 5] for (user_id, movie_id) rows known to the model."""
-    pred = model.transform(rows.join(means, "user_id"))
-    return pred.withColumn(
-        "prediction", F.least(F.greatest(F.col("user_mean") + F.col("prediction"), F.lit(MIN_RATING)),
-                              F.lit(MAX_RATING)))
+        if best_err is None or errors["own"] < best_err:
+            best, best_err = reg, errors["own"]
+    model.solver = als(best if best is not None else max(reg_params)).fit(centred)
+    centred.unpersist()
+    return model

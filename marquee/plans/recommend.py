@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,6 +79,17 @@ class Model:
     svd: fz.SvdModel
     params: Params = field(default_factory=Params)
     positions: DataFrame | None = None  # movie_id, position by popularity
+    kept: list[DataFrame] = field(default_factory=list)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` cached for the several parts of a list that use it, until :meth:`release`."""
+        self.kept.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        """Free what the lists made so far have cached; call it once they are written."""
+        while self.kept:
+            self.kept.pop().unpersist()
 
 
 def fit(catalog: DataFrame, clean: DataFrame, path: str, params: Params | None = None) -> Model:
@@ -110,38 +121,16 @@ def fit(catalog: DataFrame, clean: DataFrame, path: str, params: Params | None =
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """Reload a saved model; the SVD right factors come back to the driver for scoring."""
-    import numpy as np
-
+    """Reload a saved model."""
     read = spark.read.parquet
-    prow = read(f"{path}/params").first().asDict()
-    p = Params(**prow)
-    columns = read(f"{path}/svd/columns")
-    mf = read(f"{path}/svd/movie_factors").join(columns, "movie_id")
-    sv = read(f"{path}/svd/singular_values")
-    k = sv.count()
-    n_cols = columns.count()
-    v = np.zeros((n_cols, k))
-    for r in mf.select("col", "factors").collect():
-        v[r.col] = r.factors
+    params = Params(**read(f"{path}/params").first().asDict())
     clean = read(f"{path}/ratings")
-    rows = _rows_from_columns(clean, columns, p.low)
-    svd = fz.SvdModel(columns, rows, sv, read(f"{path}/svd/movie_factors"), v, k)
     return Model(read(f"{path}/catalog"), clean, read(f"{path}/item_features"),
-                 read(f"{path}/content_similarity"), read(f"{path}/user_neighbours"), svd, p,
+                 read(f"{path}/content_similarity"), read(f"{path}/user_neighbours"),
+                 fz.load_svd(spark, f"{path}/svd", cf.active_raters(clean, params.low)), params,
                  read(f"{path}/trending_positions"))
 
 
-def _rows_from_columns(clean: DataFrame, columns: DataFrame, low: int) -> DataFrame:
-    kept = cf.active_raters(clean, low)
-    means = kept.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    entries = kept.join(columns, "movie_id").join(means, "user_id").select(
-        "user_id", "user_mean", "col", (F.col("rating") - F.col("user_mean")).alias("c"))
-    return entries.groupBy("user_id", "user_mean").agg(
-        F.sort_array(F.collect_list(F.struct("col", "c"))).alias("e")).select(
-        "user_id", "user_mean", F.col("e.col").alias("cols"), F.col("e.c").alias("centered"))
-
-
 def _quota(share: float) -> Column:
     return F.ceil(F.col("n") * share).cast("int")
 
@@ -187,10 +176,10 @@ def cold_start_lists(requests: DataFrame, model: Model, max_n: int = MAX_COUNT)
                            max_n + half_max + low - 1, pop.popularity_order(), rank_col="o_rank")
     rated = (model.clean.join(requests.select("user_id").distinct(), "user_id", "left_semi")
              .groupBy("user_id").agg(F.collect_list("movie_id").alias("rated")))
-    req = (requests.select("request_id", "user_id", F.col("num_recommendations").alias("n"),
-                           "preferred_genres")
-           .join(rated, "user_id", "left")
-           .withColumn("rated", F.coalesce("rated", F.array().cast("array<bigint>")))).persist()
+    req = model.keep(requests.select("request_id", "user_id", F.col("num_recommendations").alias("n"),
+                                     "preferred_genres")
+                     .join(rated, "user_id", "left")
+                     .withColumn("rated", F.coalesce("rated", F.array().cast("array<bigint>"))))
     by_request = Window.partitionBy("request_id").orderBy(*pop.popularity_order())
     genre_c = (req.select("request_id", "user_id", "n", "rated",
                           F.explode(F.array_distinct("preferred_genres")).alias("genre"))
@@ -233,18 +222,27 @@ def content_candidates(requests: DataFrame, model: Model) -> DataFrame:
                                       model.params.similarity_floor, model.params.quality_floor)
 
 
-def collaborative_candidates(requests: DataFrame, model: Model) -> DataFrame:
-    """Neighbour-based scores per request's user (unranked)."""
+def _by_score(score: str) -> list[Column]:
+    return [F.bround(score, 10).desc(), F.col("movie_id").asc()]
+
+
+def collaborative_candidates(requests: DataFrame, model: Model, share: float = HYBRID_SHARES[0],
+                             max_n: int = MAX_COUNT) -> DataFrame:
+    """Neighbour-based scores per request's user (unranked).
+
+    Only a user's best ceil(share * max_n), all that a request can take, meet
+    the user's requests.
+    """
     users = requests.select("user_id").distinct()
     nbrs = model.neighbours.join(users, "user_id", "left_semi")
-    scores = cf.neighbour_scores(nbrs, model.clean, model.catalog)
+    scores = top_k(cf.neighbour_scores(nbrs, model.clean, model.catalog), math.ceil(share * max_n), ["user_id"],
+                   _by_score("collab_score")).drop("rank")
     return requests.select("request_id", "user_id", F.col("num_recommendations").alias("n")).join(
         scores, "user_id")
 
 
 def ranked(cands: DataFrame, score: str, quota: Column) -> DataFrame:
-    order = [F.bround(score, 10).desc(), F.col("movie_id").asc()]
-    return top_k(cands, quota, ["request_id"], order, rank_col="item_pos")
+    return top_k(cands, quota, ["request_id"], _by_score(score), rank_col="item_pos")
 
 
 def trending_positions(catalog: DataFrame) -> DataFrame:
@@ -253,13 +251,21 @@ def trending_positions(catalog: DataFrame) -> DataFrame:
 
 
 def _trending_unseen(wanted: DataFrame, model: Model, listed: DataFrame | None = None) -> DataFrame:
-    """The ``need`` most popular movies of each request that are neither ``listed`` nor rated by the user."""
-    seen = wanted.select("request_id", "user_id").join(model.clean.select("user_id", "movie_id"), "user_id").select(
-        "request_id", "movie_id")
+    """The ``need`` most popular movies of each request that are neither ``listed`` nor rated by the user.
+
+    They are among the user's first ``need`` + ``taken`` unseen movies, where
+    ``taken`` counts what is listed; those are found once per user.
+    """
+    short = model.keep(wanted.filter("need > 0"))
+    taken = F.lit(0) if listed is None else F.col("taken")
+    users = short.groupBy("user_id").agg(F.max(F.col("need") + taken).cast("int").alias("need"))
+    seen = model.clean.select("user_id", "movie_id").join(users, "user_id", "left_semi")
+    found = short.join(first_unseen(users, seen, model.positions, "user_id").drop("need"), "user_id")
     if listed is not None:
-        seen = seen.unionByName(listed.select("request_id", "movie_id"))
-    found = first_unseen(wanted, seen, model.positions, "request_id")
-    return found.withColumnRenamed("nth", "item_pos").join(model.catalog.select("movie_id", "popularity_score"), "movie_id")
+        found = top_k(found.join(listed.select("request_id", "movie_id"), ["request_id", "movie_id"], "left_anti"), None,
+                      ["request_id"], [F.col("nth").asc()], "nth")
+    return found.filter(F.col("nth") <= F.col("need")).withColumnRenamed("nth", "item_pos").join(
+        model.catalog.select("movie_id", "popularity_score"), "movie_id")
 
 
 def trending_boost(requests: DataFrame, model: Model, share: float) -> DataFrame:
@@ -284,8 +290,7 @@ def svd_candidates(requests: DataFrame, model: Model, share: float = COLLABORATI
                    max_n: int = MAX_COUNT) -> DataFrame:
     """Factorization picks per request (the user's top ceil(share * max_n) unseen movies)."""
     users = requests.select("user_id").distinct()
-    svd = fz.SvdModel(model.svd.columns, model.svd.rows.join(users, "user_id", "left_semi"),
-                      model.svd.singular_values, model.svd.movie_factors, model.svd.v, model.svd.k)
+    svd = replace(model.svd, rows=model.svd.rows.join(users, "user_id", "left_semi"))
     recs = fz.svd_recommendations(svd, model.catalog.select("movie_id"), math.ceil(max_n * share))
     return requests.select("request_id", "user_id", F.col("num_recommendations").alias("n")).join(
         recs.select("user_id", "movie_id", "predicted_rating", F.col("rank").alias("svd_rank")), "user_id")
@@ -311,10 +316,10 @@ def diversity_injection(primary: DataFrame, content: DataFrame, catalog: DataFra
 def collaborative_primary_lists(requests: DataFrame, model: Model) -> DataFrame:
     """Factorization picks (70%), then content picks adding genres (30%), merged."""
     # Both candidate sets feed two branches each; score them once.
-    svd = svd_candidates(requests, model).persist()
+    svd = model.keep(svd_candidates(requests, model))
     primary = top_k(svd, _quota(COLLABORATIVE_SHARE), ["request_id"],
                     [F.col("svd_rank").asc()], rank_col="item_pos")
-    content = content_candidates(requests, model).persist()
+    content = model.keep(content_candidates(requests, model))
     diverse = diversity_injection(primary, content, model.catalog, F.col("n") - _quota(COLLABORATIVE_SHARE))
     sections = (_section(primary, "predicted", 0, "predicted_rating")
                 .unionByName(_section(diverse, "diversity", 1, "similarity_score")))
@@ -329,11 +334,12 @@ def merge_with_fallback(sections: DataFrame, requests: DataFrame, model: Model)
     w_first = Window.partitionBy("request_id", "movie_id").orderBy("section_pos", "item_pos")
     first = sections.withColumn("_o", F.row_number().over(w_first)).filter(F.col("_o") == 1).drop("_o")
     # The cut list is counted, excluded from the fill and merged: computed once.
-    kept = _cut(first).persist()
+    kept = model.keep(_cut(first))
     counts = kept.groupBy("request_id").agg(F.count(F.lit(1)).alias("have"))
     short = (requests.select("request_id", "user_id", F.col("num_recommendations").alias("n"))
              .join(counts, "request_id", "left")
-             .withColumn("need", (F.col("n") - F.coalesce("have", F.lit(0))).cast("int")).drop("have"))
+             .withColumn("need", (F.col("n") - F.coalesce("have", F.lit(0))).cast("int"))
+             .withColumn("taken", F.coalesce("have", F.lit(0))).drop("have"))
     fill = _trending_unseen(short, model, kept)
     filled = _section(fill, "fallback", 99, "popularity_score")
     return _cut(kept.drop("rank").unionByName(filled))
@@ -374,9 +380,10 @@ def recommend(valid: DataFrame, model: Model, custom: Mapping[str, Callable[[Dat
     ``routes`` sends the requests that meet a condition to them.
     Columns: request_id, user_id, strategy, rank, movie_id, title,
     vote_average, genres, overview, section, recommendation_reason and the
-    four score columns.
+    four score columns.  Once the lists are written, ``model.release()`` frees
+    what they share.
     """
-    routed = routing.route_requests(valid, model.clean, model.params.low, model.params.high, routes).persist()
+    routed = model.keep(routing.route_requests(valid, model.clean, model.params.low, model.params.high, routes))
     lists = None
     for strategy, build in {**STRATEGIES, **(custom or {})}.items():
         own = build(routed.filter(F.col("strategy") == strategy), model).withColumn("strategy", F.lit(strategy))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from marquee.operators import factorization as fz
 from marquee.operators import popularity as pop
 from marquee.operators.interactions import holdout_split
-from marquee.plans import cache, evaluation, recommend, routing
+from marquee.plans import cache, evaluation, published, recommend, routing
 from marquee.queries.catalog import POPULARITY_SCORES_SQL, load_catalog
 from marquee.queries.ratings import CLEAN_RATINGS_SQL, load_clean_ratings, load_valid_requests
 from marquee.session import run_dir
+from marquee.sources.ratings import clean_ratings
 from marquee.sources.tables import read_table
 
 COLD_START_RECOMMENDATIONS_SQL = POPULARITY_SCORES_SQL + "," + CLEAN_RATINGS_SQL + r""",
@@ -54,10 +55,17 @@ SELECT count(*) AS users, avg(hits / 5) AS precision_at_5, avg(hits / nrel) AS r
 FROM per"""
 
 
-def _model(spark: SparkSession, data_dir: str) -> recommend.Model:
-    """Fit every engine on the tables and reload it from its written model tables."""
-    return recommend.fit(load_catalog(spark, data_dir), load_clean_ratings(spark, data_dir),
-                         f"{run_dir(spark, 'models')}/recommender")
+def _train(spark: SparkSession, data_dir: str, params: recommend.Params | None = None) -> str:
+    """Fit every engine on the tables and make the result the model that list jobs load."""
+    path = f"{run_dir(spark, 'models')}/recommender"
+    recommend.fit(load_catalog(spark, data_dir), load_clean_ratings(spark, data_dir), path, params)
+    return published.publish(spark, published.model_name("recommender", data_dir), path)
+
+
+def load_model(spark: SparkSession, data_dir: str) -> recommend.Model:
+    """The published model of these tables; only where there is none yet it is trained first."""
+    path = published.current(spark, published.model_name("recommender", data_dir)) or _train(spark, data_dir)
+    return recommend.load_model(spark, path)
 
 
 def _routed(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
@@ -81,20 +89,20 @@ def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists for users with 3 to 9 ratings: collaborative, content, popularity at 40/40/20."""
-    lists = recommend.balanced_hybrid_lists(_routed(spark, data_dir, routing.HYBRID), _model(spark, data_dir))
+    lists = recommend.balanced_hybrid_lists(_routed(spark, data_dir, routing.HYBRID), load_model(spark, data_dir))
     return _list_columns(lists)
 
 
 def collaborative_primary_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists for users with ten or more ratings: factorization first, then diversity."""
     lists = recommend.collaborative_primary_lists(_routed(spark, data_dir, routing.COLLABORATIVE),
-                                                  _model(spark, data_dir))
+                                                  load_model(spark, data_dir))
     return _list_columns(lists)
 
 
 def diversity_injection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content picks added to factorization lists for the genres they bring."""
-    model = _model(spark, data_dir)
+    model = load_model(spark, data_dir)
     requests = _routed(spark, data_dir, routing.COLLABORATIVE)
     primary = recommend.top_k(recommend.svd_candidates(requests, model),
                               recommend._quota(recommend.COLLABORATIVE_SHARE), ["request_id"],
@@ -108,7 +116,7 @@ def diversity_injection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged lists of every valid request, before display formatting."""
-    model = _model(spark, data_dir)
+    model = load_model(spark, data_dir)
     valid = load_valid_requests(spark, data_dir)
     return recommend.recommend(valid, model).select(
         "request_id", "strategy", "rank", "movie_id", "section", *recommend.SCORE_COLUMNS)
@@ -116,12 +124,12 @@ def merge_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formatted lists for every valid request: the flagship batch job."""
-    return recommend.recommend(load_valid_requests(spark, data_dir), _model(spark, data_dir))
+    return recommend.recommend(load_valid_requests(spark, data_dir), load_model(spark, data_dir))
 
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every engine, save the model tables, reload them, and report their sizes."""
-    model = _model(spark, data_dir)
+    """Fit every engine, publish the model for the list jobs, reload it, and report its tables' sizes."""
+    model = recommend.load_model(spark, _train(spark, data_dir))
     tables = {"catalog": model.catalog, "ratings": model.clean, "item_features": model.features,
               "content_similarity": model.content_sims, "user_neighbours": model.neighbours,
               "svd_singular_values": model.svd.singular_values,
@@ -160,7 +168,7 @@ def refresh_recommendation_cache(spark: SparkSession, data_dir: str) -> DataFram
     """
     cached = read_table(spark, data_dir, "cached_lists")
     as_of = F.lit(cached.agg(F.max("cached_at")).first()[0]).cast("timestamp")
-    model = _model(spark, data_dir)
+    model = load_model(spark, data_dir)
     return cache.refresh(cached, cache.latest_profiles(load_valid_requests(spark, data_dir), as_of), as_of,
                          lambda profiles: recommend.recommend(profiles, model))
 
@@ -168,15 +176,34 @@ def refresh_recommendation_cache(spark: SparkSession, data_dir: str) -> DataFram
 def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of factorizations with 10 to 100 factors on held-out ratings.
 
-    The chosen number is then fitted on all ratings and saved as model tables.
+    A model with the chosen number is then fitted on all ratings and published
+    for the list jobs.
     """
-    clean = load_clean_ratings(spark, data_dir)
-    tuned = evaluation.tune_factors(holdout_split(clean), load_catalog(spark, data_dir))
-    chosen = tuned.filter("chosen").first()["factors"]
-    fz.save_svd(fz.svd_factorize(clean, chosen), f"{run_dir(spark, 'models')}/factors")
+    tuned = evaluation.tune_factors(holdout_split(load_clean_ratings(spark, data_dir)), load_catalog(spark, data_dir))
+    _train(spark, data_dir, recommend.Params(n_factors=tuned.filter("chosen").first()["factors"]))
     return tuned
 
 
+# The factor model is fitted on the ratings before this instant and serves all later ones.
+FITTED_UNTIL = "2026-04-01 00:00:00"
+
+
+def recommend_from_saved_model(spark: SparkSession, data_dir: str, until: str = FITTED_UNTIL) -> DataFrame:
+    """The ten best movies for every user of today by a factor model trained and published earlier.
+
+    Users' newer ratings count without another fit; users whom the model never
+    saw are served too, once they have rated three movies that it knows.
+    """
+    clean, name = load_clean_ratings(spark, data_dir), published.model_name(f"factors-{until[:10]}", data_dir)
+    path = published.current(spark, name)
+    if path is None:
+        earlier = clean_ratings(read_table(spark, data_dir, "ratings").filter(F.col("rated_at") < F.lit(until).cast("timestamp")))
+        path = f"{run_dir(spark, 'models')}/factors"
+        fz.save_svd(fz.svd_factorize(earlier), path)
+        published.publish(spark, name, path)
+    return fz.recommend_from_saved(spark, path, clean, load_catalog(spark, data_dir).select("movie_id"))
+
+
 def custom_recommender_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's recommender, the number of good ratings per movie, beside the popularity baseline."""
     catalog = load_catalog(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import factorization as fz
 from marquee.queries import collaborative as q
+from marquee.queries.ratings import load_clean_ratings
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -104,6 +105,22 @@ def test_als_beats_user_mean(spark, mid_dir):
     assert rmse <= base
 
 
+def test_als_takes_ids_of_64_bits(spark):
+    rows = [((1 << 40) + 7 * u, (1 << 35) + 11 * m, 5.0 if (u + m) % 2 else 1.0) for u in range(12) for m in range(12) if (u * m) % 5]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    unknown = spark.createDataFrame([(1, rows[0][1], 3.0)], ratings.schema)
+    got = fz.fit_als(ratings, rank=3).predict(ratings.union(unknown)).collect()
+    assert {(r.user_id, r.movie_id, r.rating) for r in got} == set(rows)
+    assert np.mean([(r.prediction - r.rating) ** 2 for r in got]) < 1
+
+
+def test_slabs_of_factors_give_the_same_lists(spark, small_dir):
+    model = fz.svd_factorize(load_clean_ratings(spark, small_dir), 8)
+    lists = [sorted(map(tuple, fz.svd_recommendations(model, model.columns.filter("movie_id % 3 > 0"), 7, places=6, **how).collect()))
+             for how in ({}, {"slab_columns": 100})]
+    assert lists[0] == lists[1] and lists[0] and all(movie % 3 > 0 for _, _, movie, _ in lists[0])
+
+
 def test_long_vectors_take_the_join_path_with_the_same_result(spark, mid_dir):
     from marquee.operators.similarity import cosine_top_k
     from marquee.queries.ratings import load_clean_ratings

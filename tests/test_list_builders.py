@@ -76,7 +76,7 @@ def test_diversity_prefers_new_genres(spark, model):
 
 
 def test_a_custom_recommender_joins_routing(spark, small_dir):
-    valid, model = q.load_valid_requests(spark, small_dir), q._model(spark, small_dir)
+    valid, model = q.load_valid_requests(spark, small_dir), q.load_model(spark, small_dir)
     liked = model.catalog.orderBy("movie_id").limit(60).select("movie_id", F.col("movie_id").cast("double").alias("score"))
     own = r.custom_lists(lambda reqs: reqs.select("request_id").crossJoin(F.broadcast(liked)))
     lists = r.recommend(valid, model, custom={"own": own}, routes={"own": F.col("user_id") % 2 == 0})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 
 import regex
@@ -54,6 +55,10 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, (text.lower() if text.isascii() else text).split()))
 
     def __missing__(self, word: str) -> bytes:
+        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+            # Libraries differ in which of the characters that Unicode hasn't assigned yet are letters.
+            self[word] = found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            return found
         parts = _PARTS.findall(word.lower() if word.isascii() else self.normalize(word))
         try:
             found = b"".join([self.parts[part] for part in parts])
@@ -65,6 +70,6 @@ class WordTokenizer(dict):
     def _merged(self, part: str) -> bytes:
         if len(self.parts) > CACHED_PARTS:
             self.parts.clear()
-        text = part if part.isascii() else part.encode().decode("latin-1").translate(self.characters)
+        text = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.characters)
         self.parts[part] = found = array("I", [token.id for token in self.merge(text)]).tobytes()
         return found

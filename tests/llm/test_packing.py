@@ -21,7 +21,10 @@ def test_cached_words_give_the_tokenizers_own_ids(content):
     rng = random.Random(5)
     alphabet = list("abcABC019 .,'!?-_\n\t") + ["'s", "'LL", "é", "É", "ß", "Σ", "σας", "İ", "́", "漢", "字", "\x1f", "\x85",
                                                 " ", " ", "²", "٣", "🙂", "<|endoftext|>", " the ", "don't"]
-    texts = ["", " ", "\n\n", *("".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(3000))]
+    rare = [*map(chr, range(32)), "\x7f", "\x9f", "\u209e", "\u0378", "\ufeff", "\u2028", "\u180e", "\U0001fae9", "\U0003ffff", "\u1c8a", "\ua7dc"]
+    rare += [chr(c) for c in rng.sample(range(0x80, 0xD800), 3000)] + [chr(c) for c in rng.sample(range(0x10000, 0x110000), 1000)]
+    texts = ["", " ", "\n\n", "build \x1b[31mfailed\x1b[0m", "a\x00b", *("".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(3000)),
+             *("".join(rng.choices(alphabet, k=9) + rng.choices(rare, k=3) + rng.choices(alphabet, k=9)) for _ in range(9000))]
     for text in texts:
         assert np.frombuffer(cached.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 

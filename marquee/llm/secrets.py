@@ -8,7 +8,7 @@ services' tokens are reported only in the second case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.joins import spread_join
@@ -32,32 +32,29 @@ BASE = 3  # kinds that are reported whoever shows them
 _SPAN = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
-def _placed(text: Column, kind: int, found: Column) -> Column:
-    """Spans of the matches ``found`` (structs of span and value), which stand in ``text`` in this order.
+def _matches(text: Column, kind: int, pattern: str, value: int = 0) -> Column:
+    """The matches of ``pattern`` in order: kind, number, characters since the match before, size, and a group's text."""
+    every = lambda group: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
+    return F.transform(F.arrays_zip(gaps.alias("gap"), every(0).alias("span"), every(value).alias("value")),
+                       lambda m, i: F.struct(F.lit(kind).alias("kind"), i.alias("nth"), m["gap"].alias("gap"),
+                                             F.char_length(m["span"]).alias("size"), m["value"].alias("value")))
 
-    A match is the first place of its string after the match before it: an
-    earlier one would have matched there.
-    """
-    start = F.struct(F.lit(1).alias("at"), F.array().cast(_SPAN).alias("spans"))
-
-    def next_(done: Column, match: Column) -> Column:
-        at = F.call_function("locate", match["span"], text, done["at"])
-        end = at + F.char_length(match["span"])
-        span = F.struct((at - 1).alias("start"), F.lit(kind).alias("kind"), (end - 1).alias("end"), match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(found, start, next_, lambda done: done["spans"])
+def secret_spans(texts: DataFrame) -> DataFrame:
+    """All candidates in texts (``_row``, ``_text`` and other columns, which stay): start, kind (a place in ``KINDS``), end and value.
 
-
-def secret_spans(text: Column) -> Column:
-    """All candidates in ``text`` by place: start, kind (a place in ``KINDS``), end (exclusive) and value."""
-    every = lambda pattern, group: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    pair = lambda span, value: F.struct(span.alias("span"), value.alias("value"))
-    assigned = _placed(text, 0, F.zip_with(every(ASSIGNED, 0), every(ASSIGNED, 2), pair))
-    spans = [F.filter(assigned, lambda s: F.char_length(s["value"]) >= LEAST_ASSIGNED)]
-    for kind, pattern in enumerate(SHAPES.values(), start=1):
-        spans.append(_placed(text, kind, F.transform(every(pattern, 0), lambda m: pair(m, m))))
-    return F.array_sort(F.concat(*spans))
+    A match starts behind all gaps and matches before it, so their running sum
+    over a text's matches of one kind gives the places.
+    """
+    text = F.col("_text")
+    found = [_matches(text, 0, ASSIGNED, 2), *(_matches(text, kind, p) for kind, p in enumerate(SHAPES.values(), start=1))]
+    others = [c for c in texts.columns if c != "_text"]
+    rows = texts.select(*others, F.explode(F.concat(*found)).alias("_match")).filter("_match.size is not null").select(*others, "_match.*")
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("_row", "kind").orderBy("nth")).cast("int")
+    placed = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
+    wanted = (F.col("kind") != 0) | (F.char_length("value") >= LEAST_ASSIGNED)
+    return placed.filter(wanted).select(*others, F.struct("start", "kind", "end", "value").alias("_span"))
 
 
 def listed(spans: Column) -> Column:
@@ -87,20 +84,19 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST
     text = F.coalesce("_doc.text", F.lit(""))
     keyed = docs.select(F.struct("*").alias("_doc"))
     suspect = text.rlike("|".join(f"(?:{p})" for p in [*SHAPES.values(), ASSIGNED]))
+    lists = ("_base", "_added", "_live")
     none = F.array().cast(_SPAN)
-    clean = keyed.filter(~suspect).select("_doc", *(none.alias(c) for c in ("_base", "_added", "_live")))
-    found = stored(keyed.filter(suspect).select("_doc", secret_spans(text).alias("_spans"))
-                   .withColumn("_row", F.monotonically_increasing_id()), "secrets")
-    spans = found.select("_row", F.coalesce(F.col("_doc")[owner].cast("string"), F.lit("")).alias("_owner"),
-                         F.explode("_spans").alias("_span")).withColumn("_value", F.sha2("_span.value", 256))
-    seen = ownership(spans.select("_value", "_owner", "_row"))
+    clean = keyed.filter(~suspect).select("_doc", *(none.alias(c) for c in lists))
+    found = stored(keyed.filter(suspect).withColumn("_row", F.monotonically_increasing_id()), "suspects")
+    owned = found.select("_row", F.coalesce(F.col("_doc")[owner].cast("string"), F.lit("")).alias("_owner"), text.alias("_text"))
+    spans = stored(secret_spans(owned).withColumn("_value", F.sha2("_span.value", 256)), "secrets")
     few = (F.col("_owners") <= most_owners) & (F.col("_documents") <= most_documents)
-    rare = spread_join(spans, seen.filter(few), ["_value"], ["_row", "_span"])
-    live = rare.groupBy("_row").agg(F.array_sort(F.collect_list("_span")).alias("_live"))
-    marked = found.join(live, "_row", "left").withColumn("_live", F.coalesce("_live", none))
-    base = F.filter("_spans", lambda s: s["kind"] < BASE)
-    added = F.filter("_live", lambda s: s["kind"] >= BASE)
-    return marked.select("_doc", base.alias("_base"), added.alias("_added"), "_live").unionByName(clean)
+    rare = ownership(spans.select("_value", "_owner", "_row")).filter(few).select("_value", F.lit(True).alias("_rare"))
+    marked = spread_join(spans, rare, ["_value"], ["_row", "_span"], "left")
+    base, live = F.col("_span.kind") < BASE, F.coalesce("_rare", F.lit(False))
+    chosen = zip(lists, (base, ~base & live, live))
+    by_text = marked.groupBy("_row").agg(*(F.array_sort(F.collect_list(F.when(c, F.col("_span")))).alias(name) for name, c in chosen))
+    return found.join(by_text, "_row", "left").select("_doc", *(F.coalesce(c, none).alias(c) for c in lists)).unionByName(clean)
 
 
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ All credentials here are made up for the test.
 import hashlib
 import random
 import re
+import time
 
-from marquee.llm.secrets import secret_report
+from marquee.llm.secrets import find_secrets, secret_report
 
 PATTERNS = {
     "assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -61,3 +62,15 @@ def test_values_in_many_documents_of_one_owner_are_examples(spark, documents, tm
     report = {r["doc_id"]: r for r in secret_report(spark, str(tmp_path)).collect()}
     assert all(report[i]["live_spans"] == "" and report[i]["n_assign"] == 1 and "service" not in report[i]["spans"] for i in range(40))
     assert all(report[i]["live_spans"] == "service:8:52" for i in range(50, 53))
+
+
+def test_a_text_of_many_secrets_takes_seconds(spark, documents, tmp_path):
+    text = "é ".join(f"token=abcdefgh{i:06d}" for i in range(32_000))
+    rows = [(1, text), (2, "password=hunter2hunter2"), (2, "password=hunter2hunter2")]
+    docs = documents(rows).selectExpr("*", "1 AS kind", "'x' AS value", "2 AS _row", "3 AS _span")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    started = time.monotonic()
+    report = secret_report(spark, str(tmp_path)).collect()
+    assert time.monotonic() - started < 60
+    assert {(r["doc_id"], r["spans"]) for r in report} == {(1, ",".join(base(text))), (2, "assign:0:23")} and len(report) == 3
+    assert find_secrets(docs).count() == 3 and find_secrets(docs.limit(0)).count() == 0

@@ -16,13 +16,18 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot select".split())  # an element doesn't end those outside of these
 
+LANDMARKS = frozenset("header footer nav aside".split())
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*+(?:>|\Z)""", re.DOTALL)
 _NAMES = re.compile(r"""\b(class|id|role|data-content)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
 @dataclass
 class Block:
-    """A block element: its tag, its names (class, id and role) and its parent's number."""
+    """A block element: its tag, its names (class, id and role), its parent's number and its place.
+
+    The place is the closest landmark around it, such as header, and whether that stands in an article.
+    """
 
     tag: str
     parent: int
@@ -30,6 +35,7 @@ class Block:
     unseen: bool = False
     characters: int = 0  # of its own text
     linked: int = 0  # of these, within links
+    place: str = ""
 
 
 @dataclass
@@ -40,6 +46,14 @@ class Page:
     texts: list[tuple[int, str]]
 
 
+def _place(tag: str, outer: str) -> str:
+    if tag in ("article", "main"):
+        return "article"
+    if tag not in LANDMARKS:
+        return outer
+    return f"article {tag}" if outer.startswith("article") else tag
+
+
 def parse(source: str) -> Page:
     """Read a page, however badly its elements are nested or closed."""
     blocks, stack, runs, links, at = [Block("page", -1)], [0], [], 0, 0
@@ -72,7 +86,8 @@ def parse(source: str) -> Page:
         if tag in INLINE or tag in EMPTY:
             opened = opened or tag == "hr"
             continue
-        opened = True
+        # What isn't shown doesn't part the text around it.
+        opened = opened or not (tag in UNSEEN or blocks[stack[-1]].unseen)
         if closing:
             for depth in range(len(stack) - 1, 0, -1):
                 if blocks[stack[depth]].tag == tag:
@@ -89,7 +104,8 @@ def parse(source: str) -> Page:
                 del stack[depth:]
                 break
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(match[3])} if match[3] else {}
-        blocks.append(Block(tag, stack[-1], names, blocks[stack[-1]].unseen or tag in UNSEEN))
+        outer = blocks[stack[-1]]
+        blocks.append(Block(tag, stack[-1], names, outer.unseen or tag in UNSEEN, place=_place(tag, outer.place)))
         links = 0
         if tag in RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(source, at)

@@ -49,12 +49,15 @@ def _part(rng: random.Random, kind: str) -> str:
         inner = f"<label>{_words(rng, 1, 4)}</label><input name='q'><p>{_words(rng, 2, 12)}</p>"
     else:
         text = _words(rng, 1, rng.choice([6, 15, 40]))
-        inner = rng.choice([text, f"<p>{text}</p>", f"<h4>{_words(rng, 1, 4)}</h4><p>{text} {link()}</p>", f"{text} {link()}"])
+        if kind in ("header", "footer") and rng.random() < 0.5:  # a site's name, or how to reach it
+            text = f"<{(head := rng.choice(['h1', 'h2', 'h3']))}>{_words(rng, 1, 4)}</{head}>" + rng.choice(["", f"<p>{text}</p>"])
+        inner = rng.choice([text, f"<p>{text}</p>" if text[0] != "<" else text, f"<h4>{_words(rng, 1, 4)}</h4><p>{text} {link()}</p>", f"{text} {link()}"])
     return f"<{element} data-content='0'>{inner}</{tag}>"
 
 
 def _article(rng: random.Random) -> str:
-    blocks = [f"<h1>{_words(rng, 2, 12)}</h1>"] if rng.random() < 0.8 else []
+    title = f"<h1>{_words(rng, 2, 12)}</h1>"
+    blocks = [rng.choice([title, title, title, f"<header>{title}</header>"])] if rng.random() < 0.8 else []
     for _ in range(rng.choice([1, 1, 2, 4, 8, 12])):
         text = _words(rng, 1, rng.choice([3, 10, 60, 150]))
         blocks.append(rng.choice([

@@ -35,11 +35,13 @@ def _add(a: float, b: float) -> float:
 
 
 def block_features(block: Block) -> list[str]:
-    """What a block shows by itself."""
+    """What a block shows by itself; nothing if it isn't shown."""
+    if block.unseen:
+        return []
     names = {w for n in ("class", "id", "role") for w in re.findall("[a-z]+", block.names.get(n, "").lower())}
     length = min(10, block.characters.bit_length())
     links = "linked" if 2 * block.linked > block.characters else "plain"
-    return ["any", f"tag {block.tag}", *(f"name {w}" for w in sorted(names)), f"length {length}", links]
+    return ["any", f"tag {block.tag}", f"place {block.place}", *(f"name {w}" for w in sorted(names)), f"length {length}", links]
 
 
 class BlockModel:
@@ -53,7 +55,8 @@ class BlockModel:
         """Log-odds of each block being content; for each block but the first, its pair weights and both sides' log-odds."""
         blocks = page.blocks
         up = [sum(self.feature.get(f, 0.0) for f in block_features(b)) for b in blocks]
-        weights = [[self.pair.get(("any", *p), 0.0) + self.pair.get((b.tag, *p), 0.0) for p in PAIRS] for b in blocks]
+        weights = [[self.pair.get(("any", *p), 0.0) + self.pair.get((b.tag, *p), 0.0) if not b.unseen else 0.0 for p in PAIRS]
+                   for b in blocks]
         sent = [0.0] * len(blocks)
         for i in range(len(blocks) - 1, 0, -1):  # children come after their parents
             child, parent, both = weights[i]
@@ -115,7 +118,7 @@ def main_text(model: BlockModel, source: str | None) -> str:
 
 
 def extracted(pages: DataFrame, model: BlockModel) -> DataFrame:
-    """``pages`` with the main text of ``html`` as ``text``; empty for a null page or one without content."""
+    """``pages`` with the main text of ``html`` as ``text``, in place of any such column; empty for a null page or one without content."""
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")

@@ -56,6 +56,28 @@ def test_badly_written_pages(model):
     assert main_text(model, page) == 'A "title" First words, joined. Next line Short. 1 < 2 é'
 
 
+# Written by hand, unlike the pages that the model learns from.
+PAGES = [
+    ("<header><h1>Site name</h1></header><article><h1>Rain in May</h1><p>It rained for a week, and the river rose.</p></article>"
+     "<footer><h2>Contact</h2><p>Mail us</p></footer>", "Rain in May It rained for a week, and the river rose."),
+    ("<body><header><h2>The Daily</h2><p>News since 1900</p></header><main><header><h1>A find</h1></header><p>They dug up a jar.</p>"
+     "<p>It was empty.</p></main></body>", "A find They dug up a jar. It was empty."),
+    ("<article><p>See <a>here<svg><g><path d=''/></g></svg></a>, then go<script>track()</script>ing on <button>Ok</button>home.</p></article>",
+     "See here, then going on home."),
+    ("<div id=top-bar><a href=/>Home</a></div><div class='content main'><h1>Soup</h1><ul><li>Two onions</li><li>Salt</li></ul><p>Boil it all.</p></div>"
+     "<div class='cookie-banner'><p>We use cookies.</p><button>Fine</button></div><footer><p>All rights reserved</p></footer>",
+     "Soup Two onions Salt Boil it all."),
+    ("<nav><ul><li><a href=/a>A</a></li></ul></nav><article><h2>Trains</h2><table><tr><td>Nine</td><td>North</td></tr></table><p>None on Sundays.</p>"
+     "<aside><p>Read more about buses</p></aside></article><section class=comments><p>Great article, thanks!</p></section>",
+     "Trains Nine North None on Sundays."),
+]
+
+
+@pytest.mark.parametrize("source,text", PAGES)
+def test_pages_written_by_hand(model, source, text):
+    assert main_text(model, source) == text
+
+
 def test_odd_pages(spark, model):
     deep = "<article>" + "<div>" * 20_000 + "the bottom" + "</div>" * 20_000
     rows = [(1, None), (2, ""), (3, "<"), (4, "<p"), (5, "<nav><a href=x>menu</a></nav>"), (6, deep), (6, deep), (None, "<!-- open"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import engagement as eng
 from marquee.operators import metrics
-from marquee.operators.ranking import global_top_k
+from marquee.operators.ranking import global_top_k, top_k
 
 MODEL_VERSION = "1.0.0"
 # Algorithm families reported with every recommendation response.
@@ -86,6 +86,25 @@ def feedback_funnel(served: DataFrame, fb_ids: DataFrame,
                       *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in stages])
 
 
+def trending_movies(feedback: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
+    """The ``k`` movies most users turned to in the ``days`` up to each day, ties by lower movie_id.
+
+    ``feedback`` has user_id, movie_id and event_ts.  A user counts once per
+    movie and period; previous_users counts those of the period before.  Days
+    reach from the first to the last with feedback.
+    """
+    turns = feedback.select("user_id", "movie_id", F.to_date("event_ts").alias("on")).distinct()
+    last = turns.agg(F.max("on").alias("last"))
+    later = turns.select("user_id", "movie_id", "on", F.explode(F.sequence(F.lit(0), F.lit(2 * days - 1))).alias("after"))
+    now = F.col("after") < days
+    per_user = later.select("user_id", "movie_id", F.date_add("on", F.col("after")).alias("day"), "after").groupBy(
+        "day", "movie_id", "user_id").agg(F.max(now.cast("int")).alias("now"), F.max((~now).cast("int")).alias("before"))
+    counts = per_user.groupBy("day", "movie_id").agg(F.sum("now").alias("users"), F.sum("before").alias("previous_users"))
+    shown = counts.filter("users > 0").join(F.broadcast(last), F.col("day") <= F.col("last"))
+    return top_k(shown, k, ["day"], [F.desc("users"), F.col("movie_id").asc()]).select(
+        "day", "rank", "movie_id", "users", "previous_users")
+
+
 def active_users(served: DataFrame, feedback: DataFrame) -> DataFrame:
     """Distinct active users per UTC day, overall and by source.
 

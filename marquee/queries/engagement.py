@@ -195,6 +195,16 @@ def load_served(spark: SparkSession, data_dir: str) -> DataFrame:
     return served_impressions(read_table(spark, data_dir, "impressions"))
 
 
+TRENDING_FROM_FEEDBACK_SQL = ENGAGEMENT_SQL + r""",
+turns AS (SELECT DISTINCT user_id, movie_id, CAST(event_ts AS DATE) AS d FROM fbid WHERE feedback_class IN ('implicit', 'explicit')),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM turns),
+now AS (SELECT day, movie_id, count(DISTINCT user_id) AS users FROM days JOIN turns ON d BETWEEN day - 6 AND day GROUP BY ALL),
+before AS (SELECT day, movie_id, count(DISTINCT user_id) AS previous_users FROM days JOIN turns ON d BETWEEN day - 13 AND day - 7 GROUP BY ALL)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY users DESC, movie_id) AS INTEGER) AS rank, movie_id, users,
+       coalesce(previous_users, 0) AS previous_users
+FROM now LEFT JOIN before USING (day, movie_id) QUALIFY rank <= 10"""
+
+
 def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return fbk.accepted_feedback(read_table(spark, data_dir, "feedback_events"))
 
@@ -204,6 +214,12 @@ def load_feedback_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return fbk.resolve_feedback_titles(load_accepted(spark, data_dir), titles)
 
 
+def trending_from_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies most users turned to in the past week, for every day, late feedback on the day it happened."""
+    turned = load_feedback_with_ids(spark, data_dir).filter(F.col("feedback_class").isin("implicit", "explicit"))
+    return reports.trending_movies(turned)
+
+
 def load_relevant(spark: SparkSession, data_dir: str, relevant_at: float = 4.0) -> DataFrame:
     return load_clean_ratings(spark, data_dir).filter(F.col("rating") >= relevant_at).select(
         "user_id", "movie_id")

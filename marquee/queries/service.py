@@ -152,7 +152,7 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed.withColumn("date", F.to_date("ts")).write.mode("errorifexists").partitionBy("date").parquet(
         f"{out}/requests")
     al.skipped_line_count(lines).write.mode("errorifexists").parquet(f"{out}/skipped")
-    return spark.read.parquet(f"{out}/requests").drop("date")
+    return spark.read.schema(al.requests_schema(spark)).parquet(f"{out}/requests").drop("date")
 
 
 def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Possessive, so that a long request or agent is matched without recursion.
 _QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
@@ -89,3 +90,8 @@ def distinct_requests(access_log: DataFrame, keep_line: bool = False) -> DataFra
 def skipped_line_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row: how many lines do not match the format (cut short or foreign)."""
     return lines.agg(F.count_if(~matches_format(line_col)).alias("skipped_lines"))
+
+
+def requests_schema(spark: SparkSession) -> StructType:
+    """The columns of requests written by ``date``, which files alone don't tell where no line matched."""
+    return parse_access_lines(spark.createDataFrame([], "line string")).withColumn("date", F.to_date("ts")).schema

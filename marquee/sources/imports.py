@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.columns import strip_ws
 from marquee.schemas import TABLES
 from marquee.session import run_dir
 from marquee.sources.catalog import current_catalog
@@ -74,3 +75,40 @@ def import_catalog(spark: SparkSession, deliveries: list[Delivery]) -> DataFrame
     out = f"{run_dir(spark, 'imported-catalog')}/movies"
     current_catalog(_all_rows(spark, deliveries, "movies").filter("unreadable IS NULL")).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def match_by_title(movies: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog movie of every movie of another service: source_id, movie_id.
+
+    ``movies`` has source_id and a name that ends with the year in brackets.
+    Titles are compared in lower case and without white space around them; of
+    several movies with the same title and year the lowest movie_id counts.
+    Movies without a year or a match have no row.
+    """
+    key = lambda title: F.lower(strip_ws(title))
+    named = movies.select("source_id", key(F.regexp_extract("name", r"(?s)^(.*)\([0-9]{4}\)\z", 1)).alias("title"),
+                          F.regexp_extract("name", r"\(([0-9]{4})\)\z", 1).try_cast("int").alias("year"))
+    known = catalog.groupBy(key(F.col("title")).alias("title"), F.year("release_date").alias("year")).agg(
+        F.min("movie_id").alias("movie_id"))
+    return named.join(known, ["title", "year"]).groupBy("source_id").agg(F.min("movie_id").alias("movie_id"))
+
+
+def import_ratings_by_title(ratings: DataFrame, movies: DataFrame, catalog: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Ratings of another service under catalog ids, cleaned so that its movies that became one compete.
+
+    ``ratings`` has user_id, source_id, rating and rated_at.  Beside the result
+    a new folder gets the mapping of ids, the rejected ratings with their
+    reason and, given ``existing`` ratings, both merged into one table.
+    """
+    spark = ratings.sparkSession
+    out = run_dir(spark, "ratings-by-title")
+    match_by_title(movies, catalog).write.parquet(f"{out}/mapping")
+    mapped = ratings.join(spark.read.parquet(f"{out}/mapping"), "source_id", "left")
+    unknown = mapped.filter("movie_id IS NULL").withColumn("reject_reason", F.lit("unknown_movie"))
+    found = mapped.filter("movie_id IS NOT NULL")
+    unknown.unionByName(rejected_ratings(found)).write.parquet(f"{out}/quarantine")
+    clean_ratings(found).write.parquet(f"{out}/ratings")
+    imported = spark.read.parquet(f"{out}/ratings")
+    if existing is not None:
+        clean_ratings(existing.select(*imported.columns).unionByName(imported)).write.parquet(f"{out}/merged")
+    return imported

@@ -14,6 +14,7 @@ CASES = [
     (q.click_through_rate, q.CLICK_THROUGH_RATE_SQL),
     (q.ab_test, q.AB_TEST_SQL),
     (q.feedback_funnel, q.FEEDBACK_FUNNEL_SQL),
+    (q.trending_from_feedback, q.TRENDING_FROM_FEEDBACK_SQL),
     (q.active_users, q.ACTIVE_USERS_SQL),
     (q.daily_service_report, q.DAILY_SERVICE_REPORT_SQL),
     (q.strategy_daily_report, q.STRATEGY_DAILY_REPORT_SQL),

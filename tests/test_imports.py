@@ -3,9 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.schemas import TABLES
-from marquee.sources.imports import Delivery, import_ratings, read_delivery
+from marquee.sources.imports import Delivery, import_ratings, match_by_title, read_delivery
 
 
 def test_text_comes_through_unchanged(spark, tmp_path):
@@ -48,3 +49,12 @@ def test_large_ratings_files_are_split(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     notes = read_delivery(spark, Delivery(f"{tmp_path}/notes.csv", "csv", columns, multiline=True), TABLES["ratings"])
     assert sorted((r.user_id, r.movie_id) for r in notes.collect()) == [(1, 2), (3, 4)]
+
+
+def test_movies_of_others_are_matched_by_title_and_year(spark):
+    catalog = spark.createDataFrame([(5, "Dune", "2021-01-01"), (3, "DUNE", "2021-05-01"), (1, "Dune", "1984-01-01"), (7, "Dune", None),
+                                     (8, "1984 (1984)", "1984-10-10")], "movie_id long, title string, release_date string").withColumn(
+                                         "release_date", F.to_date("release_date"))
+    movies = spark.createDataFrame([("a", "dune (2021)"), ("b", " Dune  (1984)"), ("c", "dune"), ("d", "dune (2021) "), ("e", "dune (1999)"),
+                                    ("f", "1984 (1984) (1984)"), ("g", None), ("a", "dune (2021)")], "source_id string, name string")
+    assert sorted(map(tuple, match_by_title(movies, catalog).collect())) == [("a", 3), ("b", 1), ("f", 8)]

@@ -1,6 +1,7 @@
 import pytest
 
 from marquee.queries import service as q
+from marquee.queries import streams
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -55,3 +56,9 @@ def test_long_quoted_fields_are_parsed(spark):
             + '" "-" rt=0.1 uct="-" uht="-" urt="-"')
     row = parse_access_lines(spark.createDataFrame([(line,)], "line string")).first()
     assert len(row.path) == 32_001 and len(row.user_agent) == 32_000
+
+
+def test_a_log_without_requests_gives_no_rows(spark, tmp_path):
+    spark.createDataFrame([("cut sho",)], "line string").write.parquet(f"{tmp_path}/access_log.parquet")
+    assert q.parse_access_log(spark, str(tmp_path)).count() == 0
+    assert streams.stream_access_log_ingest(spark, str(tmp_path)).count() == 0

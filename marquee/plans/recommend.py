@@ -135,7 +135,7 @@ def _quota(share: float) -> Column:
     return F.ceil(F.col("n") * share).cast("int")
 
 
-def _section(df: DataFrame, name: str, pos: int, score: str, item_pos: str = "item_pos") -> DataFrame:
+def section(df: DataFrame, name: str, pos: int, score: str, item_pos: str = "item_pos") -> DataFrame:
     """Normalise a section's rows to the common candidate layout."""
     title, reason = SECTIONS[name]
     cols = [F.col(c) if c == score else F.lit(None).cast("double").alias(c) for c in SCORE_COLUMNS]
@@ -197,8 +197,8 @@ def cold_start_lists(requests: DataFrame, model: Model, max_n: int = MAX_COUNT)
                       F.col("t.o_rank").alias("item_pos"))
               .filter(~F.array_contains("rated", F.col("movie_id")))
               .join(genre_part.select("request_id", "movie_id"), ["request_id", "movie_id"], "left_anti"))
-    parts = _section(genre_part, "genre_trending", 0, "popularity_score").unionByName(
-        _section(over_c, "trending", 1, "popularity_score"))
+    parts = section(genre_part, "genre_trending", 0, "popularity_score").unionByName(
+        section(over_c, "trending", 1, "popularity_score"))
     return _cut(parts)
 
 
@@ -280,9 +280,9 @@ def balanced_hybrid_lists(requests: DataFrame, model: Model) -> DataFrame:
     content = ranked(content_candidates(requests, model), "similarity_score", _quota(HYBRID_SHARES[1]))
     boost_share = 1.0 - sum(HYBRID_SHARES)
     boost = trending_boost(requests, model, boost_share)
-    sections = (_section(collab, "collaborative", 0, "collab_score")
-                .unionByName(_section(content, "content", 1, "similarity_score"))
-                .unionByName(_section(boost, "popularity_boost", 2, "popularity_score")))
+    sections = (section(collab, "collaborative", 0, "collab_score")
+                .unionByName(section(content, "content", 1, "similarity_score"))
+                .unionByName(section(boost, "popularity_boost", 2, "popularity_score")))
     return merge_with_fallback(sections, requests, model)
 
 
@@ -321,8 +321,8 @@ def collaborative_primary_lists(requests: DataFrame, model: Model) -> DataFrame:
                     [F.col("svd_rank").asc()], rank_col="item_pos")
     content = model.keep(content_candidates(requests, model))
     diverse = diversity_injection(primary, content, model.catalog, F.col("n") - _quota(COLLABORATIVE_SHARE))
-    sections = (_section(primary, "predicted", 0, "predicted_rating")
-                .unionByName(_section(diverse, "diversity", 1, "similarity_score")))
+    sections = (section(primary, "predicted", 0, "predicted_rating")
+                .unionByName(section(diverse, "diversity", 1, "similarity_score")))
     return merge_with_fallback(sections, requests, model)
 
 
@@ -341,7 +341,7 @@ def merge_with_fallback(sections: DataFrame, requests: DataFrame, model: Model)
              .withColumn("need", (F.col("n") - F.coalesce("have", F.lit(0))).cast("int"))
              .withColumn("taken", F.coalesce("have", F.lit(0))).drop("have"))
     fill = _trending_unseen(short, model, kept)
-    filled = _section(fill, "fallback", 99, "popularity_score")
+    filled = section(fill, "fallback", 99, "popularity_score")
     return _cut(kept.drop("rank").unionByName(filled))
 
 
@@ -367,7 +367,7 @@ def custom_lists(recommend_scores: Callable[[DataFrame], DataFrame]) -> Callable
         scores = known.join(recommend_scores(requests).withColumnRenamed("score", "collab_score"), "request_id").join(
             model.catalog.select("movie_id"), "movie_id", "left_semi")
         best = ranked(_exclude_seen(scores, model.clean), "collab_score", F.col("n"))
-        return merge_with_fallback(_section(best, "custom", 0, "collab_score"), requests, model)
+        return merge_with_fallback(section(best, "custom", 0, "collab_score"), requests, model)
 
     return lists
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import engagement as eg
-from marquee.plans import reports, routing
+from marquee.operators.engagement import with_clicked
+from marquee.plans import published, reports, routing
+from marquee.plans.click_model import click_probabilities, fit_click_model
 from marquee.queries.catalog import CURRENT_CATALOG_SQL, load_catalog
 from marquee.queries.ratings import CLEAN_RATINGS_SQL, VALID_REQUESTS_SQL, load_clean_ratings
 from marquee.session import run_dir
@@ -190,11 +192,6 @@ n AS (SELECT l.request_id, l.user_id, l.strategy, count(DISTINCT r.movie_id) AS
 SELECT CASE WHEN c < 3 THEN 'popularity' WHEN c < 10 THEN 'hybrid' ELSE 'collaborative_primary' END AS expected_strategy,
        strategy, count(*) AS lists, count(DISTINCT user_id) AS users FROM n GROUP BY ALL"""
 
-
-def load_served(spark: SparkSession, data_dir: str) -> DataFrame:
-    return served_impressions(read_table(spark, data_dir, "impressions"))
-
-
 TRENDING_FROM_FEEDBACK_SQL = ENGAGEMENT_SQL + r""",
 turns AS (SELECT DISTINCT user_id, movie_id, CAST(event_ts AS DATE) AS d FROM fbid WHERE feedback_class IN ('implicit', 'explicit')),
 days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM turns),
@@ -205,6 +202,10 @@ SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY users DESC, movie_
 FROM now LEFT JOIN before USING (day, movie_id) QUALIFY rank <= 10"""
 
 
+def load_served(spark: SparkSession, data_dir: str) -> DataFrame:
+    return served_impressions(read_table(spark, data_dir, "impressions"))
+
+
 def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return fbk.accepted_feedback(read_table(spark, data_dir, "feedback_events"))
 
@@ -220,6 +221,22 @@ def trending_from_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trending_movies(turned)
 
 
+# The click model knows what had happened by this instant and estimates the lists served later.
+KNOWN_UNTIL = "2026-04-24 00:00:00"
+
+
+def click_model(spark: SparkSession, data_dir: str, until: str = KNOWN_UNTIL) -> DataFrame:
+    """Estimated and actual clicks of the movies shown since ``until``; the model fitted before is published for later jobs."""
+    served, feedback = load_served(spark, data_dir), load_feedback_with_ids(spark, data_dir)
+    titles, time = cat.title_index(load_catalog(spark, data_dir)), F.lit(until).cast("timestamp")
+    model, known = fit_click_model(served, feedback, titles, time)
+    path = f"{run_dir(spark, 'models')}/clicks"
+    model.save(path)
+    published.publish(spark, published.model_name("clicks", data_dir), path)
+    rows = with_clicked(served.filter(F.col("shown_at") >= time), feedback)
+    return click_probabilities(model, rows, known, titles).select("request_id", "rank", "user_id", "movie_id", "clicked", "probability")
+
+
 def load_relevant(spark: SparkSession, data_dir: str, relevant_at: float = 4.0) -> DataFrame:
     return load_clean_ratings(spark, data_dir).filter(F.col("rating") >= relevant_at).select(
         "user_id", "movie_id")

@@ -115,11 +115,17 @@ def diversity_injection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged lists of every valid request, before display formatting."""
-    model = load_model(spark, data_dir)
-    valid = load_valid_requests(spark, data_dir)
-    return recommend.recommend(valid, model).select(
-        "request_id", "strategy", "rank", "movie_id", "section", *recommend.SCORE_COLUMNS)
+    """Lists of two engines for every valid request, whatever its user's strategy: neighbours' picks, then content picks.
+
+    A movie that both found counts where it stands first, and unseen trending
+    movies fill what is missing.
+    """
+    model, valid = load_model(spark, data_dir), load_valid_requests(spark, data_dir)
+    engines = [("collaborative", recommend.collaborative_candidates(valid, model), "collab_score"),
+               ("content", recommend.content_candidates(valid, model), "similarity_score")]
+    first, second = (recommend.section(recommend.ranked(found, score, F.col("n")), name, place, score)
+                     for place, (name, found, score) in enumerate(engines))
+    return _list_columns(recommend.merge_with_fallback(first.unionByName(second), valid, model))
 
 
 def batch_recommend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_first_unseen_skips_exactly_what_was_seen(spark):
 
 def test_merge_keeps_first_occurrence_and_fills_with_unseen_trending(spark, model):
     rows = [(1, 8, 5, 9, 0, 1), (1, 8, 5, 4, 0, 2), (1, 8, 5, 9, 1, 1), (1, 8, 5, 6, 1, 2), (2, 7, 5, 59, 0, 1)]
-    sections = r._section(spark.createDataFrame(rows, "request_id long, user_id long, n int, movie_id long, pos int, item_pos int")
+    sections = r.section(spark.createDataFrame(rows, "request_id long, user_id long, n int, movie_id long, pos int, item_pos int")
                           .withColumn("collab_score", F.lit(1.0)), "collaborative", 0, "collab_score")
     sections = sections.join(spark.createDataFrame([(4, 0), (6, 1)], "movie_id long, _pos int"), "movie_id", "left").withColumn(
         "section_pos", F.coalesce("_pos", "section_pos")).drop("_pos")

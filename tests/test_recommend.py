@@ -59,3 +59,18 @@ def test_holdout_eval_has_all_systems(spark, small_dir):
     for r in out.values():
         assert 0 <= r.precision_at_5 <= 1 and 0 <= r.recall_at_5 <= 1 and 0 <= r.ndcg_at_5 <= 1
     assert out["popularity"].precision_at_5_pct_change in (0.0, None)
+
+
+def test_merged_lists_are_full_and_without_repeats(spark, small_dir):
+    lists = q.merge_with_fallback(spark, small_dir)
+    model = q.load_model(spark, small_dir)
+    n_catalog = model.catalog.count()
+    seen = model.clean.join(model.catalog, "movie_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("seen"))
+    unseen = F.lit(n_catalog) - F.coalesce("seen", F.lit(0))
+    wanted = dict(map(tuple, load_valid_requests(spark, small_dir).join(seen, "user_id", "left").select(
+        "request_id", F.least("num_recommendations", unseen)).collect()))
+    got = {r.request_id: r for r in lists.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("movie_id").alias("movies"), F.max("rank").alias("last")).collect()}
+    assert got.keys() == wanted.keys()
+    assert all(r.n == r.movies == r.last == wanted[request] for request, r in got.items())
+    assert {r.section for r in lists.select("section").distinct().collect()} >= {"Trending now", "More like what you liked"}

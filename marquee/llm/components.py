@@ -10,21 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.joins import SHARES
 from marquee.llm.storage import stored
 
 
+def _with_least(links: DataFrame, node: str, other: str) -> DataFrame:
+    """``links`` with the least ``other`` of their ``node`` as ``_least``.
+
+    A node's links are dealt into shares, and its least neighbour is copied to the shares that occur, so a node with
+    very many links is not the work of one task and there are never more copies than links.
+    """
+    shared = links.withColumn("_share", F.pmod(F.xxhash64(other), F.lit(SHARES)).cast("int"))
+    least = shared.groupBy(node).agg(F.min(other).alias("_least"), F.collect_set("_share").alias("_shares"))
+    copies = least.select(node, "_least", F.explode("_shares").alias("_share"))
+    return shared.join(copies, [node, "_share"]).drop("_share")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
-    both = links.union(links.select("_low", "_high")).toDF("_node", "_other")
-    least = both.groupBy("_node").agg(F.min("_other").alias("_least"))
-    moved = both.filter(F.col("_other") > F.col("_node")).join(least, "_node")
+    both = links.select("_high", "_low").union(links.select("_low", "_high")).toDF("_node", "_other")
+    moved = _with_least(both, "_node", "_other").filter(F.col("_other") > F.col("_node"))
     return moved.select(F.col("_other").alias("_high"), F.least("_node", "_least").alias("_low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    least = links.groupBy("_high").agg(F.min("_low").alias("_least"))
-    moved = links.join(least, "_high").filter(F.col("_low") > F.col("_least"))
-    return (moved.select(F.col("_low").alias("_high"), F.col("_least").alias("_low"))
-            .union(least.select("_high", "_least")).distinct())
+    moved = _with_least(links, "_high", "_low")
+    # The least neighbour keeps its own link to the node; the others are linked to it.
+    return moved.select(F.when(F.col("_low") > F.col("_least"), F.col("_low")).otherwise(F.col("_high")).alias("_high"),
+                        F.col("_least").alias("_low")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

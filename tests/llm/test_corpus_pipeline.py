@@ -31,3 +31,20 @@ def test_stages_hand_on_documents(spark, documents, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
     assert sorted(packed["doc_id"].dropna()) == sorted(i for i in kept["source mixing"] if i is not None)
     assert packed.groupby("sequence_id")["length"].sum().max() <= 4096
+
+
+def test_odd_tables_pass_all_stages(spark, documents, tmp_path):
+    """No documents at all, and columns with names that stages use themselves, beside very long and repeated texts."""
+    labels = spark.createDataFrame([(i, 1) for i in range(1, 6)], "doc_id long, quality int")  # so that all are kept
+    long_text = " ".join(f"word{i}" for i in range(150_000))
+    rows = [(1, long_text, "a"), (2, long_text + " end", "b"), (3, "", "a"), (3, "", "a"), (4, None, None), (5, "Other words here", "b")]
+    for name, given in (("none", []), ("odd", rows)):
+        docs = documents(given)
+        for column in ("_doc", "_id", "_row", "score", "size", "sequence_id"):
+            docs = docs.withColumn(column, docs["source"])
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        packed = corpus_pipeline.run(spark, f"{tmp_path}/{name}").toPandas()
+        # Empty texts add no words to a source of which only a part is taken.
+        assert set(packed["doc_id"]) == ({1, 5} if given else set())
+        assert not given or packed["length"].max() == 4096

@@ -74,3 +74,20 @@ def test_mixed_documents_repeat_whole_rows(spark, documents):
     assert abs(words["aa"] - 433) <= 10 and abs(words["b"] - 867) <= 10
     assert mixed.join(docs, docs.columns, "left_anti").count() == 0
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_given_qualities_decide_who_is_taken_first(spark, documents):
+    docs = documents([(i, "plain words", "big") for i in range(900)] + [(i, "plain words", "rare") for i in range(900, 1800)])
+    weight = F.when(F.col("doc_id") % 3 == 0, 1000.0).when(F.col("doc_id") % 3 == 1, 0.001).otherwise(F.lit(float("nan")))
+    taken = mixed_documents(docs, weight).filter("source = 'big'")
+    assert 590 <= taken.count() <= 610
+    assert taken.filter("doc_id % 3 = 0").distinct().count() >= 295
+    assert taken.filter("doc_id % 3 = 2").count() <= 10
+
+
+def test_no_documents_and_very_long_ones(spark, documents, tmp_path):
+    documents([]).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert source_mix(spark, f"{tmp_path}/none").count() == 0
+    documents([(1, "word " * 1_000_000, "a"), (2, "x" * 3_000_000, "a"), (3, "y", "b")]).write.parquet(f"{tmp_path}/long/documents.parquet")
+    found = {r["doc_id"]: (r["size"], r["taken"]) for r in source_mix(spark, f"{tmp_path}/long").collect()}
+    assert {i: size for i, (size, _) in found.items()} == {1: 1_000_000, 2: 1, 3: 1} and found[3][1] == 3

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.llm import quality
 from marquee.llm.quality import N_FEATURES, FactorisationMachine, features, keep_good, quality_scores, train
 
 
@@ -62,3 +63,15 @@ def test_without_labels_all_documents_score_alike(spark, documents):
     docs = documents([(1, "a b"), (2, None)])
     model = train(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert keep_good(docs, model, 0.0).count() == 2 and keep_good(docs.limit(0), model).count() == 0
+
+
+def test_features_brought_to_the_driver_are_bounded(spark, documents, rows, monkeypatch):
+    docs = documents([(i, t) for i, t, _ in rows] + [(1, "another text of the same id")] * 50)
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, quality int")
+    fitted = []
+    monkeypatch.setattr(quality, "fit", lambda vectors, labels: fitted.append(vectors))
+    for most in (quality.TRAINING_FEATURES, 10_000, 0):
+        train(docs, labels, most_features=most)
+        assert sum(len(index) for index, _ in fitted[-1]) <= most
+    learned = sum(zlib.crc32(str(i).encode()) % 4 != 2 for i, _, _ in rows)
+    assert len(fitted[0]) == learned and 9_000 < sum(len(index) for index, _ in fitted[1])

@@ -18,13 +18,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.storage import table
+from marquee.llm.storage import stored, table
 from marquee.llm.words import word_hashes
 
 WORD_PLACES = 1 << 16
 FACTORS = 8
 BINS = 24
 TRAINING_ROWS = 20_000  # the most labelled documents that a model is fitted on
+TRAINING_FEATURES = 20_000_000  # and the most features that they may have together, at 8 bytes each
 KEPT_FROM = 0.7
 
 # Classes of bytes that structure statistics count.
@@ -133,13 +134,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality",
-          most_rows: int = TRAINING_ROWS) -> FactorisationMachine:
+          most_rows: int = TRAINING_ROWS, most_features: int = TRAINING_FEATURES) -> FactorisationMachine:
     """Fit a model on labelled documents that are not held out.
 
     At most ``most_rows`` of them, chosen by a hash of their ids, are reduced
-    to feature vectors in tasks and brought to the driver.  Repeated labels of
-    a document count once, contradictory ones as the lower; null ids and
-    labels are left out.  Without two different labels the model scores every
+    to feature vectors in tasks and brought to the driver, in the order of the
+    hashes until they have ``most_features``.  Repeated labels of a document
+    count once, contradictory ones as the lower, and of documents that share an
+    id one counts; null ids and labels are left out.  Without two different labels the model scores every
     text alike.
     """
     chosen = (labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("double").alias("_label"))
@@ -152,12 +154,18 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality",
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             vectors = [features(t, n) for t, n in zip(batch["_text"], batch["_n"])]
-            yield pd.DataFrame({"_id": batch["_id"], "_label": batch["_label"],
+            yield pd.DataFrame({"_id": batch["_id"], "_label": batch["_label"], "_features": [len(i) for i, _ in vectors],
                                 "_index": [i.tobytes() for i, _ in vectors],
                                 "_value": [v.tobytes() for _, v in vectors]})
 
-    found = rows.mapInPandas(reduce, "_id long, _label double, _index binary, _value binary").collect()
-    found.sort(key=lambda r: (r["_id"], bytes(r["_index"])))
+    reduced = rows.mapInPandas(reduce, "_id long, _label double, _features long, _index binary, _value binary")
+    one_each = stored(reduced.groupBy("_id").agg(F.min(F.struct("_index", "_value", "_label", "_features")).alias("_row"))
+                      .select(F.xxhash64("_id").alias("_hash"), "_id", "_row.*"), "training-rows")
+    sizes = sorted(one_each.select("_hash", "_features").collect())
+    fitting = np.searchsorted(np.cumsum([r["_features"] for r in sizes]), most_features, side="right")
+    if fitting < len(sizes):
+        one_each = one_each.filter(F.col("_hash") < sizes[fitting]["_hash"])
+    found = sorted(one_each.select("_id", "_label", "_index", "_value").collect(), key=lambda r: r["_id"])
     vectors = [(np.frombuffer(r["_index"], np.int32), np.frombuffer(r["_value"], np.float32)) for r in found]
     return fit(vectors, np.array([r["_label"] for r in found]))
 

@@ -17,6 +17,7 @@ from marquee.llm.storage import stored, table
 from marquee.operators.ranking import dense_index, range_partitioned
 
 MOST_EPOCHS = 3
+LEAST_QUALITY = 1e-6
 WEIGHTS = (1, 2, 3)  # of the sources in the order of their names, repeating
 
 
@@ -31,15 +32,22 @@ def text_quality(text: Column, words: Column) -> Column:
     return 1 / (1 + 4 * runs / F.greatest(words, F.lit(1)))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Each document (``_doc``, a struct of its columns) with its source's sort key, size and exponential key."""
+def _keyed(docs: DataFrame, quality: Column | None = None) -> DataFrame:
+    """Each document (``_doc``, a struct of its columns) with its source's sort key, size and exponential key.
+
+    A ``quality`` that is null or not above zero counts as the least there is.
+    """
     hashed = F.xxhash64("_doc.doc_id", "_doc.text", F.lit(17))
     uniform = (F.shiftrightunsigned(hashed, 11) + 0.5) / F.lit(2.0 ** 53)
     # Sources sort by code point, a missing one last.
     source = F.coalesce(F.concat(F.lit("0"), "_doc.source"), F.lit("1"))
-    return (docs.select(F.struct("*").alias("_doc"))
-            .select("_doc", source.alias("_source"), word_count(F.col("_doc.text")).alias("_size"), uniform.alias("_u"))
-            .withColumn("_key", -F.log("_u") / text_quality(F.col("_doc.text"), F.col("_size"))).drop("_u"))
+    given = F.lit(None).cast("double") if quality is None else F.when(
+        (quality > LEAST_QUALITY) & ~F.isnan(quality), quality).otherwise(LEAST_QUALITY)
+    return (docs.select(F.struct("*").alias("_doc"), given.alias("_quality"))
+            .select("_doc", "_quality", source.alias("_source"), word_count(F.col("_doc.text")).alias("_size"), uniform.alias("_u"))
+            .withColumn("_key", -F.log("_u") / (
+                text_quality(F.col("_doc.text"), F.col("_size")) if quality is None else F.col("_quality")))
+            .drop("_u", "_quality"))
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -115,14 +123,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.col("_epochs") * F.col("_size") + _extra_words()).cast("long").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, quality: Column | None = None) -> DataFrame:
     """``docs`` mixed to the sources' targets: a row for each time that a document is taken.
 
     Documents stay whole: the one in which a budget ends is taken once more if
-    at least half of it fits.  All columns are kept as they are.
+    at least half of it fits.  All columns are kept as they are.  ``quality``
+    weighs the documents of a source; without it the marks in a text do.
     """
-    keyed = _keyed(docs)
-    budgets = stored(source_budgets(stored(keyed.drop("_doc"), "document-keys")), "source-budgets")
+    # Keys are written once, so that both uses of them agree whatever computes the quality.
+    keyed = stored(_keyed(docs, quality), "keyed-documents")
+    budgets = stored(source_budgets(keyed.drop("_doc")), "source-budgets")
     times = F.col("_epochs") + F.when((F.col("_size") > 0) & (2 * _extra_words() >= F.col("_size")), 1).otherwise(0)
     repeats = F.explode(F.array_repeat(F.lit(0), times.cast("int")))
     return spread_join(keyed, budgets, ["_source"], ["_key"]).select("_doc", repeats).select("_doc.*")

@@ -15,10 +15,14 @@ from marquee.llm.storage import stored, table
 from marquee.llm.tokens import tokenizer_json
 
 
+def quality_model(spark: SparkSession, sf_dir: str) -> quality.FactorisationMachine:
+    """The classifier, which learns from the labelled ones among all documents."""
+    return quality.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier keeps; it learns from the labelled ones among all documents."""
-    model = quality.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return quality.keep_good(docs, model)
+    """Documents that the classifier keeps."""
+    return quality.keep_good(docs, quality_model(spark, sf_dir))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as their sources' target weights ask for."""
-    return mixing.mixed_documents(docs)
+    """Documents as often as their sources' target weights ask for, those that the classifier prefers first."""
+    score = quality.scorer(spark, quality_model(spark, sf_dir))
+    return mixing.mixed_documents(docs, score(docs["text"], docs["n_chars"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import rank_within_groups, top_k
-from marquee.operators.similarity import _OUT, _block_top_k, cosine_top_k, unit_vectors
+from marquee.operators.similarity import _OUT, cosine_top_k, nearest, unit_vectors
 from marquee.session import shared_dir
 
 TABLES = 8  # searched before recall is measured again
@@ -27,10 +27,6 @@ SAMPLE = 500
 SAMPLE_K = 10
 
 
-def _best(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    return _block_top_k(k, 0.0, True)(None, pd.concat([queries.assign(role=0), candidates.assign(role=1)]))
-
-
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, k, ["id"], [F.col("similarity").desc(), F.col("other_id").asc()])
 
@@ -38,7 +34,7 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
 def _sampled_neighbours(vecs: DataFrame) -> DataFrame:
     """The lowest similarity among the exact ``SAMPLE_K`` nearest of sampled movies, and their number."""
     sample = vecs.sparkSession.sparkContext.broadcast(vecs.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas())
-    near = vecs.mapInPandas(lambda batches: (_best(sample.value, batch, SAMPLE_K) for batch in batches), _OUT)
+    near = vecs.mapInPandas(lambda batches: (nearest(sample.value, batch, SAMPLE_K) for batch in batches), _OUT)
     return _ranked(near, SAMPLE_K).groupBy("id").agg(F.min("similarity").alias("least"), F.count(F.lit(1)).alias("n")).checkpoint()
 
 
@@ -65,7 +61,7 @@ def _search(vecs: DataFrame, planes: np.ndarray, tables: int, bits: int, window:
     placed = rank_within_groups(signed, "t", [F.col("sig"), F.col("id")], "place")
     block = F.floor(F.col("place") / window)
     blocks = placed.select("id", "t", F.explode(F.array(block, block + 1)).alias("block"))
-    return blocks.join(vecs, "id").groupBy("t", "block").applyInPandas(lambda rows: _best(rows, rows, k), _OUT)
+    return blocks.join(vecs, "id").groupBy("t", "block").applyInPandas(lambda rows: nearest(rows, rows, k), _OUT)
 
 
 def approx_cosine_top_k(features: DataFrame, k: int = 50, tables: int = TABLES, bits: int = BITS,

@@ -133,3 +133,13 @@ def test_long_vectors_take_the_join_path_with_the_same_result(spark, mid_dir):
     a = sorted((r.id, r.rank, r.other_id, round(r.similarity, 9)) for r in plain.collect())
     b = sorted((r.id, r.rank, r.other_id, round(r.similarity, 9)) for r in split.collect())
     assert a == b
+
+
+def test_no_vector_is_copied_for_every_block(spark):
+    from marquee.operators.similarity import cosine_top_k
+
+    entries = spark.range(600).selectExpr("id div 3 AS user_id", "id % 7 + id % 3 * 7 AS movie_id", "1.0 + id % 5 AS rating")
+    args = {"id_col": "user_id", "dim_col": "movie_id", "value_col": "rating"}
+    blocked = cosine_top_k(entries, 5, block_size=16, **args)
+    assert "Generate" not in blocked._jdf.queryExecution().executedPlan().toString()
+    assert blocked.orderBy("id", "rank").collect() == cosine_top_k(entries, 5, **args).orderBy("id", "rank").collect()

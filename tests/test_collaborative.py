@@ -1,7 +1,10 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import collaborative as cf
 from marquee.operators import factorization as fz
 from marquee.queries import collaborative as q
 from marquee.queries.ratings import load_clean_ratings
@@ -143,3 +146,14 @@ def test_no_vector_is_copied_for_every_block(spark):
     blocked = cosine_top_k(entries, 5, block_size=16, **args)
     assert "Generate" not in blocked._jdf.queryExecution().executedPlan().toString()
     assert blocked.orderBy("id", "rank").collect() == cosine_top_k(entries, 5, **args).orderBy("id", "rank").collect()
+
+
+def test_scores_are_shuffled_by_user_only(spark):
+    neighbours = spark.createDataFrame([(1, 2, 0.5), (1, 3, 1.0)], "user_id long, neighbor_id long, similarity double")
+    clean = spark.createDataFrame([(1, 10, 4.0), (2, 10, 5.0), (2, 11, 2.0), (3, 11, 5.0), (3, 12, 3.0), (3, 13, 1.0)],
+                                  "user_id long, movie_id long, rating double")
+    catalog = spark.createDataFrame([(10,), (11,), (12,)], "movie_id long")
+    scores = cf.neighbour_scores(neighbours, clean, catalog)
+    assert {(r.user_id, r.movie_id, r.collab_score) for r in scores.collect()} == {(1, 11, 4.0), (1, 12, 3.0)}
+    plan = cf.user_based_recommendations(scores)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\w+, movie_id#", plan)

@@ -157,3 +157,14 @@ def test_scores_are_shuffled_by_user_only(spark):
     assert {(r.user_id, r.movie_id, r.collab_score) for r in scores.collect()} == {(1, 11, 4.0), (1, 12, 3.0)}
     plan = cf.user_based_recommendations(scores)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(user_id#\w+, movie_id#", plan)
+
+
+def test_item_scores_are_shuffled_by_user_only(spark):
+    neighbours = spark.createDataFrame([(10, 11, 0.5), (12, 11, 1.0), (12, 13, 1.0), (10, 12, 1.0)],
+                                       "movie_id long, similar_movie_id long, similarity double")
+    clean = spark.createDataFrame([(1, 10, 4.0), (1, 12, 1.0), (2, 10, 5.0)], "user_id long, movie_id long, rating double")
+    catalog = spark.createDataFrame([(10,), (11,), (12,)], "movie_id long")
+    scores = cf.item_based_scores(neighbours, clean, catalog)
+    assert {(r.user_id, r.movie_id, r.item_score) for r in scores.collect()} == {(1, 11, 2.0), (2, 11, 5.0), (2, 12, 5.0)}
+    plan = cf.item_based_recommendations(scores)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\w+, movie_id#", plan)

@@ -168,3 +168,21 @@ def test_item_scores_are_shuffled_by_user_only(spark):
     assert {(r.user_id, r.movie_id, r.item_score) for r in scores.collect()} == {(1, 11, 2.0), (2, 11, 5.0), (2, 12, 5.0)}
     plan = cf.item_based_recommendations(scores)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(user_id#\w+, movie_id#", plan)
+
+
+def test_products_with_directions_are_not_shuffled(spark):
+    # Made-up ratings of 300 users; the third has rated most movies.
+    rng = np.random.default_rng(3)
+    dense = np.where(rng.random((300, 90)) < np.where(np.arange(300) == 2, 0.9, 0.1)[:, None], rng.standard_normal((300, 90)), 0.0)
+    rows = spark.createDataFrame([(np.flatnonzero(r).tolist(), r[r != 0].tolist()) for r in dense if r.any()],
+                                 "cols array<int>, centered array<double>")
+    packed = fz.packed_rows(rows).persist()
+    block = rng.standard_normal((90, 8))
+    sc = spark.sparkContext
+    for limit in (fz.RESULT_BYTES, 90 * 8 * 2):
+        sc.setJobGroup(f"product-{limit}", "")
+        assert np.allclose(fz.gram_product(packed, block, limit), dense.T @ (dense @ block))
+        jobs = [sc.statusTracker().getJobInfo(job) for job in sc.statusTracker().getJobIdsForGroup(f"product-{limit}")]
+        assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    packed.unpersist()

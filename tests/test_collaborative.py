@@ -117,6 +117,15 @@ def test_als_takes_ids_of_64_bits(spark):
     assert np.mean([(r.prediction - r.rating) ** 2 for r in got]) < 1
 
 
+def test_als_deletes_what_it_has_shuffled(spark):
+    ratings = spark.range(400).selectExpr("id div 20 AS user_id", "id % 20 AS movie_id", "1.0 + id * id % 5 AS rating")
+    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    before = shuffles.size()
+    fz.fit_als(ratings, rank=2, reg_params=(0.1,), max_iter=10)
+    # The two fits shuffle factors 40 times.
+    assert shuffles.size() - before < 35
+
+
 def test_slabs_of_factors_give_the_same_lists(spark, small_dir):
     model = fz.svd_factorize(load_clean_ratings(spark, small_dir), 8)
     lists = [sorted(map(tuple, fz.svd_recommendations(model, model.columns.filter("movie_id % 3 > 0"), 7, places=6, **how).collect()))

@@ -108,6 +108,7 @@ def content_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = load_catalog(spark, data_dir)
     sims = content.content_similarity(features.item_features(catalog))
     seeds = request_seeds(load_valid_requests(spark, data_dir), catalog)
-    cands = content.content_recommendations(seeds, sims, catalog, load_clean_ratings(spark, data_dir))
+    cands = content.content_recommendations(seeds, sims, catalog, load_clean_ratings(spark, data_dir),
+                                            most=F.col("n"))
     return content.rank_by_score(cands, "similarity_score").select(
         "request_id", F.col("rank").cast("int"), "movie_id", "similarity_score")

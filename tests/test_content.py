@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from marquee.operators import features
+from marquee.operators import content, features
 from marquee.queries import content as q
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -27,3 +28,19 @@ def test_stop_words_go_whole_and_in_any_case(spark):
     weights = features.tfidf_features(catalog, 2, ["THE", "Dog"]).collect()
     assert {(r.movie_id, r.term) for r in weights} == {(1, "cat"), (2, "cat"), (2, "theatre")}
     assert next(r.weight for r in weights if r.movie_id == 1) == pytest.approx(1)
+
+
+def test_candidates_are_shuffled_once(spark):
+    seeds = spark.createDataFrame([(1, 5, 2, 10), (1, 5, 2, 11), (2, 6, 1, 10)], "request_id long, user_id long, n int, movie_id long")
+    sims = spark.createDataFrame([(10, 11, 0.9), (10, 12, 0.8), (10, 13, 0.7), (10, 14, 0.6), (10, 15, 0.5), (10, 16, 0.2), (11, 14, 0.65),
+                                  (11, 13, 0.4), (11, 17, 0.95)], "movie_id long, similar_movie_id long, similarity double")
+    catalog = spark.createDataFrame([(m, 5.0 if m == 17 else 7.0) for m in range(10, 18)], "movie_id long, vote_average double")
+    seen = spark.createDataFrame([(5, 12)], "user_id long, movie_id long")
+    every = content.content_recommendations(seeds, sims, catalog, seen)
+    assert {(r.request_id, r.movie_id, r.similarity_score) for r in every.collect()} == {
+        (1, 13, 0.7), (1, 14, 0.65), (1, 15, 0.5), (2, 11, 0.9), (2, 12, 0.8), (2, 13, 0.7), (2, 14, 0.6), (2, 15, 0.5)}
+    best = content.content_recommendations(seeds, sims, catalog, seen, most=F.col("n"))
+    top = lambda found: {tuple(r) for r in content.rank_by_score(found, "similarity_score").collect()}
+    assert top(best) == top(every) and best.filter("request_id = 2").count() == 1
+    plan = every._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(filter(") < plan.index("Join ")  # nothing is joined to single candidates

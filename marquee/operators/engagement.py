@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_MICROS = 86_400_000_000
@@ -63,18 +63,28 @@ def with_clicked(impressions: DataFrame, feedback_with_ids: DataFrame,
 def funnel_stages(impressions: DataFrame, feedback_with_ids: DataFrame,
                   stages: Sequence[str] = FUNNEL_STAGES,
                   within_micros: int = DAY_MICROS) -> DataFrame:
-    """(request_id, rank, stage) for every stage an impression reaches.
+    """``impressions`` with a boolean column for each stage: whether they reach it.
 
-    Impressions are offered once per stage with the stage as an extra join
-    key, so all stages share one shuffle.
+    An impression is reached by the latest event of its own time bucket or by
+    the earliest of the next one, or by none.  So a (user, movie, bucket) needs
+    two times per stage, and all stages share one join that neither repeats nor
+    drops an impression.
     """
-    staged = impressions.select("request_id", "rank", "user_id", "movie_id", "shown_at",
-                                F.explode(F.array(*[F.lit(s) for s in stages])).alias("action"))
-    ev = feedback_with_ids.filter(F.col("action").isin(list(stages))).select(
-        "user_id", "movie_id", "action", "event_ts")
-    hit = reached_impressions(staged, ev, keys=("user_id", "movie_id", "action"),
-                              within_micros=within_micros)
-    return hit.select("request_id", "rank", F.col("action").alias("stage"))
+    def bucket(micros: str) -> Column:
+        return F.col(micros) - F.pmod(F.col(micros), F.lit(within_micros))
+
+    events = (feedback_with_ids.filter(F.col("action").isin(list(stages)))
+              .select("user_id", "movie_id", "action", F.unix_micros("event_ts").alias("_e"))
+              .withColumn("_next", F.explode(F.array(F.lit(False), F.lit(True))))
+              .withColumn("_b", bucket("_e") - F.when(F.col("_next"), F.lit(within_micros)).otherwise(F.lit(0))))
+    times = events.groupBy("user_id", "movie_id", "_b").agg(*[column for i, stage in enumerate(stages) for column in (
+        F.max(F.when((F.col("action") == stage) & ~F.col("_next"), F.col("_e"))).alias(f"_last{i}"),
+        F.min(F.when((F.col("action") == stage) & F.col("_next"), F.col("_e"))).alias(f"_first{i}"))])
+    timed = impressions.withColumn("_t", F.unix_micros("shown_at")).withColumn("_b", bucket("_t"))
+    reached = [(F.coalesce(F.col(f"_last{i}") >= F.col("_t"), F.lit(False))
+                | F.coalesce(F.col(f"_first{i}") < F.col("_t") + within_micros, F.lit(False))).alias(stage)
+               for i, stage in enumerate(stages)]
+    return timed.join(times, ["user_id", "movie_id", "_b"], "left").select(*impressions.columns, *reached)
 
 
 def catalog_exposure(served: DataFrame, catalog: DataFrame) -> DataFrame:

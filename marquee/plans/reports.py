@@ -75,15 +75,9 @@ def ab_test(served: DataFrame, fb_ids: DataFrame, control: str = "control") -> D
 def feedback_funnel(served: DataFrame, fb_ids: DataFrame,
                     stages: Sequence[str] = eng.FUNNEL_STAGES) -> DataFrame:
     """Per strategy: impressions and how many reached each feedback stage within a day."""
-    total = served.groupBy("strategy").agg(F.count(F.lit(1)).alias("impressions"))
-    reached = eng.funnel_stages(served.select("request_id", "rank", "user_id", "movie_id",
-                                              "shown_at", "strategy"), fb_ids, stages)
-    staged = (served.select("request_id", "rank", "strategy")
-              .join(reached, ["request_id", "rank"]))
-    pivoted = staged.groupBy("strategy").pivot("stage", list(stages)).count()
-    out = total.join(pivoted, "strategy", "left")
-    return out.select("strategy", "impressions",
-                      *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in stages])
+    reached = eng.funnel_stages(served.select("user_id", "movie_id", "shown_at", "strategy"), fb_ids, stages)
+    return reached.groupBy("strategy").agg(F.count(F.lit(1)).alias("impressions"),
+                                           *[F.count_if(F.col(s)).alias(s) for s in stages])
 
 
 def trending_movies(feedback: DataFrame, days: int = 7, k: int = 10) -> DataFrame:

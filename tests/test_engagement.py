@@ -3,7 +3,7 @@ from datetime import datetime
 
 import pytest
 
-from marquee.plans import routing
+from marquee.plans import reports, routing
 from marquee.queries import engagement as q
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -82,3 +82,18 @@ def test_routing_audit_sorts_only_the_ratings_that_matter(spark):
         "popularity": (5, 2), "hybrid": (7, 1), "collaborative_primary": (9, 1)}
     plan = audit._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [") == plan.count("WindowGroupLimit [") == 1
+
+
+def test_funnel_offers_each_impression_once(spark):
+    day = lambda d, hour=0: datetime(2026, 1, d, hour)
+    served = spark.createDataFrame([(1, 7, day(1, 20), "a"), (1, 7, day(1, 1), "a"), (1, 8, day(1), "a"), (2, 7, day(3), "b")],
+                                   "user_id long, movie_id long, shown_at timestamp, strategy string")
+    # The first click comes exactly a day after the second impression, which is too late.
+    events = spark.createDataFrame([(1, 7, "clicked", day(2, 1)), (1, 7, "rated", day(1, 20)), (1, 7, "rated", day(1, 2)),
+                                    (1, 8, "watched", day(1, 23)), (2, 7, "clicked", day(2, 23)), (2, 7, "seen", day(3))],
+                                   "user_id long, movie_id long, action string, event_ts timestamp")
+    funnel = reports.feedback_funnel(served, events)
+    assert {tuple(r) for r in funnel.collect()} == {("a", 3, 1, 1, 2, 0), ("b", 1, 0, 0, 0, 0)}
+    # The impressions are joined once for all stages.
+    plan = funnel._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1

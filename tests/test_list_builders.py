@@ -90,3 +90,12 @@ def test_custom_recommender_beside_the_baseline(spark, mid_dir):
     assert len(got) == 6
     for metric in ("precision_at_5", "recall_at_5", "ndcg_at_5"):
         assert got["popularity", metric].value == got["custom", metric].baseline_value == pytest.approx(base[metric])
+
+
+def test_factor_picks_stand_at_their_ranks(spark, model, monkeypatch):
+    candidates = spark.createDataFrame([(1, 8, 10, 100 - k, 4.0, k) for k in range(1, 10)],
+                                       "request_id long, user_id long, n int, movie_id long, predicted_rating double, svd_rank int")
+    monkeypatch.setattr(r, "svd_candidates", lambda reqs, _: candidates)
+    picks = r.predicted_picks(candidates, model)
+    assert {(x.movie_id, x.item_pos) for x in picks.collect()} == {(100 - k, k) for k in range(1, 8)}
+    assert "Window" not in picks._jdf.queryExecution().optimizedPlan().toString()

@@ -195,3 +195,11 @@ def test_products_with_directions_are_not_shuffled(spark):
         assert jobs and all(len(job.stageIds) == 1 for job in jobs)
     sc.setLocalProperty("spark.jobGroup.id", None)
     packed.unpersist()
+
+
+def test_lists_to_merge_do_not_grow_with_the_entries():
+    from marquee.operators.similarity import _stretches
+
+    assert _stretches(10**6, 4, 8) == 4
+    assert _stretches(10**8, 32, 8) == _stretches(10**10, 32, 8) == 4
+    assert _stretches(10**6, 32, 8) == 1

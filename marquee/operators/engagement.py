@@ -104,8 +104,9 @@ def catalog_exposure(served: DataFrame, catalog: DataFrame) -> DataFrame:
     spread = alike.withColumn("before", before).groupBy("strategy").agg(
         F.sum(F.col("x") * F.col("c")).alias("impressions"), F.sum("c").alias("movies_shown"),
         F.sum(F.col("x") * (2 * places - F.col("c") * (n_movies + 1))).alias("uneven"))
-    genres = shown.select("strategy", "request_id", F.explode_outer("genres").alias("genre")).distinct().groupBy(
-        "strategy", "request_id").agg(F.count("genre").alias("genres"))
+    # A list's genres are counted in the task that has the whole list; no genre becomes a row.
+    genres = shown.select("strategy", "request_id", "genres").repartition("request_id").groupBy("strategy", "request_id").agg(
+        F.size(F.array_compact(F.array_distinct(F.flatten(F.collect_set("genres"))))).alias("genres"))
     mean = genres.groupBy("strategy").agg(F.avg("genres").alias("mean_genres"))
     return spread.join(mean, "strategy").select(
         "strategy", "impressions", "movies_shown", (F.col("movies_shown") / n_movies).alias("coverage"),

@@ -3,6 +3,7 @@ from datetime import datetime
 
 import pytest
 
+from marquee.operators import engagement
 from marquee.plans import reports, routing
 from marquee.queries import engagement as q
 from tests.compare import assert_same_rows
@@ -97,3 +98,11 @@ def test_funnel_offers_each_impression_once(spark):
     # The impressions are joined once for all stages.
     plan = funnel._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+def test_exposure_counts_genres_without_a_row_for_each(spark):
+    served = spark.createDataFrame([(1, 1, "a"), (1, 2, "a"), (2, 3, "a"), (3, 3, "b"), (3, 9, "b")], "request_id long, movie_id long, strategy string")
+    catalog = spark.createDataFrame([(1, ["x", "y"]), (2, ["y", "z", None]), (3, None)], "movie_id long, genres array<string>")
+    exposure = engagement.catalog_exposure(served, catalog)
+    assert {(r.strategy, r.impressions, r.movies_shown, r.mean_genres) for r in exposure.collect()} == {("a", 3, 3, 1.5), ("b", 1, 1, 0.0)}
+    assert "Generate" not in exposure._jdf.queryExecution().optimizedPlan().toString()

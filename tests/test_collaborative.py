@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -133,6 +134,29 @@ def test_slabs_of_factors_give_the_same_lists(spark, small_dir):
     assert lists[0] == lists[1] and lists[0] and all(movie % 3 > 0 for _, _, movie, _ in lists[0])
 
 
+@pytest.mark.parametrize("places", [None, 2])
+def test_users_meet_only_movies_that_can_reach_their_lists(places):
+    rng = np.random.default_rng(3)
+    v = rng.standard_normal((100_000, 8)) * rng.pareto(2, (100_000, 1)) / 20
+    wanted, ids = rng.random(100_000) < 0.9, rng.permutation(100_000) + 5
+    means, factors = rng.uniform(1, 5, 64), rng.standard_normal((64, 8))
+    factors[0] = 0  # every movie is as good as any other
+    cols = [np.sort(rng.choice(100_000, 30, replace=False)) for _ in means]
+    none = [np.empty(0, kind) for kind in (np.int64, np.float64)]
+    tracemalloc.start()
+    movies, scores = fz.SlabSearch(fz.Slab(0, v, ids, wanted), 10, places).best(means, factors, cols, [none[0]] * 64, [none[1]] * 64)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < means.size * len(v) * 8 / 2
+    for user, mean in enumerate(means):
+        exact = np.clip(mean + v @ factors[user], 1, 5)
+        exact = exact if places is None else np.round(exact, places)
+        exact[~wanted] = exact[cols[user]] = -1
+        best = np.lexsort((ids, -exact))[:10]
+        assert movies[user].tolist() == ids[best].tolist()
+        assert scores[user] == pytest.approx(exact[best])
+
+
 def test_long_vectors_take_the_join_path_with_the_same_result(spark, mid_dir):
     from marquee.operators.similarity import cosine_top_k
     from marquee.queries.ratings import load_clean_ratings

@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import collaborative as cf
+from marquee.operators import factorization as fz
 from marquee.queries import recommend as q
 from marquee.queries.ratings import load_clean_ratings, load_valid_requests
 from tests.compare import assert_same_rows
@@ -61,6 +63,14 @@ def test_holdout_eval_has_all_systems(spark, small_dir):
     assert out["popularity"].precision_at_5_pct_change in (0.0, None)
 
 
+def test_holdout_eval_fits_each_engine_once(spark, small_dir, monkeypatch):
+    fitted = []
+    for module, name in ((fz, "svd_factorize"), (cf, "user_similarity")):
+        monkeypatch.setattr(module, name, lambda *a, fit=getattr(module, name), name=name: fitted.append(name) or fit(*a))
+    q.svd_holdout_eval(spark, small_dir)
+    assert sorted(fitted) == ["svd_factorize", "user_similarity"]
+
+
 def test_merged_lists_are_full_and_without_repeats(spark, small_dir):
     lists = q.merge_with_fallback(spark, small_dir)
     model = q.load_model(spark, small_dir)
